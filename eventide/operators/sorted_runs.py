@@ -1,0 +1,73 @@
+"""Per-partition running counts over key-sorted Arrow batches.
+
+Used by ``rank_versions`` through ``mapInArrow``. The functions work on
+whole Arrow batches with numpy, never row by row. This module is pickled by
+value, so executors need only numpy and pyarrow, not this package.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def key_changes(batch: pa.RecordBatch, key_names: list[str]) -> np.ndarray:
+    """Boolean array: row i starts a new key compared with row i - 1 (row 0
+    compares with nothing and is False). Nulls equal nulls."""
+    n = batch.num_rows
+    change = np.zeros(n, dtype=bool)
+    if n < 2:
+        return change
+    for name in key_names:
+        col = batch.column(name)
+        cur, prev = col.slice(1), col.slice(0, n - 1)
+        differs = pc.fill_null(pc.not_equal(cur, prev), False).to_numpy(zero_copy_only=False)
+        null_cur = pc.is_null(cur).to_numpy(zero_copy_only=False)
+        null_prev = pc.is_null(prev).to_numpy(zero_copy_only=False)
+        change[1:] |= differs | (null_cur != null_prev)
+    return change
+
+
+def number_sorted_partition(key_names: list[str]):
+    """Arrow batch function over a partition sorted by key: for each row, the
+    number of rows of the same key before it in this partition (each row
+    weighted by its copy count ``_n``). State carries across batches."""
+
+    def run(batches):
+        from pyspark import TaskContext
+
+        pid = TaskContext.get().partitionId()
+        last_key = None
+        carried = 0
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            counts = batch.column("_n").to_numpy(zero_copy_only=False).astype(np.int64)
+            change = key_changes(batch, key_names)
+            first_key = tuple(batch.column(k)[0].as_py() for k in key_names)
+            continues = last_key is not None and first_key == last_key
+            change[0] = not continues
+            seg = np.cumsum(change) - (0 if continues else 1)
+            excl = np.cumsum(counts) - counts
+            starts = np.flatnonzero(change)
+            base = np.empty(seg.max() + 1 if n else 0, dtype=np.int64)
+            if continues:
+                base[0] = -carried
+                base[1:] = excl[starts] if len(starts) else base[1:]
+            else:
+                base[:] = excl[starts]
+            before = excl - base[seg]
+            last_key = tuple(batch.column(k)[n - 1].as_py() for k in key_names)
+            carried = int(before[-1] + counts[-1])
+            yield batch.append_column("_pid", pa.array(np.full(n, pid, dtype=np.int32))).append_column(
+                "_before", pa.array(before, pa.int64())
+            )
+
+    return run

@@ -43,12 +43,14 @@ def keep_latest(
     df: DataFrame,
     keys: Sequence[Column] | None = None,
     order: Sequence[Column] | None = None,
+    count_as: str | None = None,
 ) -> DataFrame:
     """One row per key: the row whose ``order`` values are greatest.
 
     ``order`` columns compare left to right with nulls lowest; the whole row
     breaks remaining ties, so the result never depends on row order. The
-    output has exactly the input's columns.
+    output has exactly the input's columns, plus the key's row count named
+    ``count_as`` when given (the same aggregation computes it).
     """
     keys, order = _keys(keys), _order(order)
     cols = df.columns
@@ -58,8 +60,9 @@ def keep_latest(
             F.struct(*[F.col(c) for c in cols]).alias("_row"),
         )
     ).alias("_best")
-    grouped = df.groupBy(*[k.alias(f"_k{i}") for i, k in enumerate(keys)]).agg(best)
-    return grouped.select(*[F.col(f"_best._row.{c}").alias(c) for c in cols])
+    extra = [F.count(F.lit(1)).alias(count_as)] if count_as else []
+    grouped = df.groupBy(*[k.alias(f"_k{i}") for i, k in enumerate(keys)]).agg(best, *extra)
+    return grouped.select(*[F.col(f"_best._row.{c}").alias(c) for c in cols], *([count_as] if count_as else []))
 
 
 def superseded(
@@ -93,20 +96,26 @@ def superseded_counts(df: DataFrame, by: Sequence[str], keys: Sequence[Column] |
     )
 
 
-def rank_versions(
+def rank_ranges(
     df: DataFrame,
-    keys: Sequence[Column] | None = None,
-    order: Sequence[Column] | None = None,
-    name: str = "row_number",
+    keys: Sequence[Column],
+    order: Sequence[Column],
     partitions: int | None = None,
 ) -> DataFrame:
-    """Number each key's rows 1, 2, ... newest first, without gaps.
-
-    Rows equal in every column take consecutive numbers. Exact copies are
-    first collapsed with a count, so even a group of identical rows is one
-    row while ranking; copies are expanded again at the end.
+    """Distinct rows of ``df`` with their place in their key's order.
+
+    Returns ``df``'s columns plus ``_k0..`` (the key), ``_n`` (copies of the
+    row) and ``_start`` (rows of the key ranked before it, so its copies take
+    ranks ``_start + 1 .. _start + _n``). Rows are ranked greatest ``order``
+    first, nulls last; remaining ties fall back to the row's own columns.
+
+    Distributed without gathering any key in one task: exact copies collapse
+    to one row (grouped by the whole row), the distinct rows are
+    range-partitioned on (key, order) so a hot key spans many partitions,
+    each partition counts its rows per key in sort order, and a table of
+    partition-edge keys, bounded by the partition count, supplies the rows
+    of a key that lie in earlier partitions.
     """
-    keys, order = _keys(keys), _order(order)
     cols = df.columns
     key_names = [f"_k{i}" for i in range(len(keys))]
     order_names = [f"_o{i}" for i in range(len(order))]
@@ -114,8 +123,6 @@ def rank_versions(
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    # Exact copies collapse to one row with a multiplicity; grouping by the
-    # whole row spreads even a hot key over all reducers.
     distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     staged = distinct.select(
         *[F.col(c) for c in cols],
@@ -123,28 +130,27 @@ def rank_versions(
         *[o.alias(n) for o, n in zip(order, order_names)],
         "_n",
     )
-    sort_cols = [F.col(n).asc_nulls_first() for n in key_names] + [
-        F.col(n).desc_nulls_last() for n in order_names
-    ] + [F.col(c).asc_nulls_first() for c in cols]
+    sort_cols = (
+        [F.col(n).asc_nulls_first() for n in key_names]
+        + [F.col(n).desc_nulls_last() for n in order_names]
+        + [F.col(c).asc_nulls_first() for c in cols]
+    )
     ranged = staged.repartitionByRange(partitions, *sort_cols)
-
     out_schema = T.StructType(
         staged.schema.fields
         + [T.StructField("_pid", T.IntegerType()), T.StructField("_before", T.LongType())]
     )
-    local = ranged.sortWithinPartitions(*sort_cols).mapInArrow(
-        number_sorted_partition(key_names), out_schema
-    )
+    local = ranged.sortWithinPartitions(*sort_cols).mapInArrow(number_sorted_partition(key_names), out_schema)
 
     # Cut lineage here: every branch below must see the same range
     # partitions, and a reliable checkpoint also survives lost executors.
     checkpoint_dir(spark)
     local = local.checkpoint(eager=True)
 
-    # A key continues across partitions only at a partition edge. The edge
-    # keys (first and last of each partition) number at most twice the
-    # partition count, so every table below is bounded by the partition
-    # count, not by the data, and is safe to broadcast.
+    # A key continues across partitions only at a partition edge. A key that
+    # is neither first nor last in a partition lies wholly inside it, so the
+    # (partition, edge key) pairs number at most twice the partition count:
+    # every table below is bounded by the partition count, not by the data.
     kstruct = F.struct(*[F.col(n) for n in key_names])
     edges = local.groupBy("_pid").agg(F.min(kstruct).alias("_a"), F.max(kstruct).alias("_z"))
     edge_keys = (
@@ -171,12 +177,32 @@ def rank_versions(
         (F.col("l._pid") == F.col("r._pid")) & _null_safe_eq("l", "r", key_names),
         "left",
     )
-    start = F.col("l._before") + F.coalesce(F.col("r._offset"), F.lit(0))
-    numbered = joined.select(
+    return joined.select(
         *[F.col(f"l.{c}").alias(c) for c in cols],
-        F.explode(F.sequence(start + 1, start + F.col("l._n"))).alias(name),
+        *[F.col(f"l.{n}").alias(n) for n in key_names],
+        F.col("l._n").alias("_n"),
+        (F.col("l._before") + F.coalesce(F.col("r._offset"), F.lit(0))).alias("_start"),
+    )
+
+
+def rank_versions(
+    df: DataFrame,
+    keys: Sequence[Column] | None = None,
+    order: Sequence[Column] | None = None,
+    name: str = "row_number",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Number each key's rows 1, 2, ... newest first, without gaps.
+
+    Rows equal in every column take consecutive numbers. Unlike a window
+    partitioned by the key, no key's rows are ever sorted in a single task.
+    """
+    cols = df.columns
+    ranged = rank_ranges(df, _keys(keys), _order(order), partitions)
+    return ranged.select(
+        *[F.col(c) for c in cols],
+        F.explode(F.sequence((F.col("_start") + 1).cast("int"), (F.col("_start") + F.col("_n")).cast("int"))).alias(name),
     )
-    return numbered.withColumn(name, F.col(name).cast("int"))
 
 
 def _null_safe_eq(left: str, right: str, names: Sequence[str]) -> Column:

@@ -31,7 +31,7 @@ def canon(v, digits: int = 6):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, digits) + 0.0
+        return v + 0.0
     if isinstance(v, int):
         return v
     if isinstance(v, dt.datetime):
@@ -43,17 +43,38 @@ def canon_rows(rows, digits: int = 6) -> Counter:
     return Counter(canon(tuple(r), digits) for r in rows)
 
 
-def duck_rows(con, sql: str):
-    return con.execute(sql).fetchall()
+def _skeleton(v):
+    """The value with every float replaced by a marker, and its floats."""
+    if isinstance(v, float):
+        return "<f>", [v]
+    if isinstance(v, tuple):
+        parts = [_skeleton(x) for x in v]
+        return tuple(p[0] for p in parts), [f for p in parts for f in p[1]]
+    return v, []
 
 
-def diff(spark_rows, other_rows, digits: int = 6, show: int = 5) -> str:
-    a, b = canon_rows(spark_rows, digits), canon_rows(other_rows, digits)
-    if a == b:
+def diff(spark_rows, other_rows, digits: int = 9, show: int = 5, rel: float = 1e-9, abs_tol: float = 1e-6) -> str:
+    """Empty when both row sets are equal as multisets; floats compare with
+    a relative tolerance, everything else exactly."""
+    groups: dict = {}
+    for side, rows in ((0, spark_rows), (1, other_rows)):
+        for r in rows:
+            key, floats = _skeleton(canon(tuple(r), 12))
+            groups.setdefault(key, ([], []))[side].append(floats)
+    only_a, only_b = [], []
+    na = nb = 0
+    for key, (a, b) in groups.items():
+        na += len(a)
+        nb += len(b)
+        a = sorted(a, key=lambda f: [x if x == x else 0 for x in f])
+        b = sorted(b, key=lambda f: [x if x == x else 0 for x in f])
+        if len(a) != len(b):
+            (only_a if len(a) > len(b) else only_b).append((key, abs(len(a) - len(b))))
+            continue
+        for fa, fb in zip(a, b):
+            if not all(math.isclose(x, y, rel_tol=rel, abs_tol=abs_tol) for x, y in zip(fa, fb)):
+                only_a.append((key, fa))
+                only_b.append((key, fb))
+    if not only_a and not only_b:
         return ""
-    only_a = list((a - b).elements())[:show]
-    only_b = list((b - a).elements())[:show]
-    return (
-        f"spark rows {sum(a.values())}, expected rows {sum(b.values())}\n"
-        f"only in spark: {only_a}\nonly in expected: {only_b}"
-    )
+    return f"spark rows {na}, expected rows {nb}\nonly in spark: {only_a[:show]}\nonly in expected: {only_b[:show]}"

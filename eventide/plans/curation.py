@@ -103,7 +103,7 @@ def curate(
 
         curated = dated(per_key.drop("_n"))
         overwrite_table(
-            cluster_for_write(curated, max_rows_per_file=max_rows_per_file),
+            curated,
             output,
             required=REQUIRED_COLUMNS,
             max_rows_per_file=max_rows_per_file,
@@ -271,7 +271,7 @@ def clustered_layout(
     folder of what was written."""
     path = scratch_path(spark, "clustered")
     kept = dated(keep_latest(event_log(spark, data_dir)))
-    write_partitioned(cluster_for_write(kept, max_rows_per_file=max_rows_per_file), path, max_rows_per_file=max_rows_per_file)
+    write_partitioned(kept, path, max_rows_per_file=max_rows_per_file)
     stored = read_partitioned(spark, path)
     rows = stored.groupBy("domain", "year", "month", "day").agg(F.count(F.lit(1)).alias("rows"))
     files = folder_files(spark, path)

@@ -69,7 +69,9 @@ def cluster_for_write(
     folder above ``max_rows_per_file`` rows as ceil(rows / max) files.
 
     Folder sizes come from one aggregation. Rows of ordinary folders are
-    hash-partitioned on the folder columns, so one task writes each folder.
+    hash-partitioned on the folder columns into a fixed number of tasks (so
+    adaptive execution does not merge them into a few writers), and one task
+    writes each folder.
     Rows of oversized folders get their exact position within the folder
     (``rank_ranges``, which never gathers a folder in one task) and are
     split into buckets of exactly ``max_rows_per_file`` rows; a task then
@@ -86,8 +88,9 @@ def cluster_for_write(
     for c in by:
         e = F.col(f"r.{c}").eqNullSafe(F.col(f"b.{c}"))
         cond = e if cond is None else cond & e
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if big.isEmpty():
-        return df.repartition(*by)
+        return df.repartition(partitions, *by)
     small_rows = df.alias("r").join(big.alias("b"), cond, "left_anti").withColumn("_bucket", F.lit(0))
     big_rows = df.alias("r").join(big.alias("b"), cond, "left_semi")
     ranked = rank_ranges(big_rows, [F.col(c) for c in by], [F.xxhash64(*[F.col(c) for c in cols])])
@@ -95,7 +98,12 @@ def cluster_for_write(
         *cols,
         F.explode(F.sequence(F.col("_start"), F.col("_start") + F.col("_n") - 1)).alias("_pos"),
     ).select(*cols, F.floor(F.col("_pos") / max_rows_per_file).alias("_bucket"))
-    return small_rows.select(*cols, "_bucket").unionByName(bucketed).repartition(*by, "_bucket").drop("_bucket")
+    return (
+        small_rows.select(*cols, "_bucket")
+        .unionByName(bucketed)
+        .repartition(partitions, *by, "_bucket")
+        .drop("_bucket")
+    )
 
 
 def write_partitioned(
@@ -104,9 +112,13 @@ def write_partitioned(
     by: Sequence[str] = PARTITION_COLUMNS,
     mode: str = "errorifexists",
     max_rows_per_file: int = DEFAULT_MAX_ROWS_PER_FILE,
+    cluster: bool = True,
 ) -> None:
     """Write ``df`` as Parquet under ``by``'s folders (``domain=x/year=2024/
-    month=9/day=10``, numbers not zero-padded)."""
+    month=9/day=10``, numbers not zero-padded), one file per folder unless
+    ``cluster`` is off or a folder exceeds ``max_rows_per_file`` rows."""
+    if cluster:
+        df = cluster_for_write(df, by, max_rows_per_file)
     (
         df.write.mode(mode)
         .option("maxRecordsPerFile", max_rows_per_file)
@@ -122,6 +134,7 @@ def overwrite_table(
     by: Sequence[str] = PARTITION_COLUMNS,
     required: Sequence[str] | None = None,
     max_rows_per_file: int = DEFAULT_MAX_ROWS_PER_FILE,
+    cluster: bool = True,
 ) -> None:
     """Replace the whole table at ``path`` with ``df``.
 
@@ -136,14 +149,21 @@ def overwrite_table(
     if df.isEmpty():
         raise ValueError(f"refusing to overwrite {path} with an empty table")
     refuse_overlap(df, path)
-    write_partitioned(df, path, by, mode="overwrite", max_rows_per_file=max_rows_per_file)
+    write_partitioned(df, path, by, mode="overwrite", max_rows_per_file=max_rows_per_file, cluster=cluster)
 
 
-def rewrite_partitions(df: DataFrame, path: str, by: Sequence[str] = PARTITION_COLUMNS) -> None:
+def rewrite_partitions(
+    df: DataFrame,
+    path: str,
+    by: Sequence[str] = PARTITION_COLUMNS,
+    max_rows_per_file: int = DEFAULT_MAX_ROWS_PER_FILE,
+) -> None:
     """Replace exactly the folders for which ``df`` has rows (dynamic
     partition overwrite); other folders are left as they were."""
     (
-        df.write.mode("overwrite")
+        cluster_for_write(df, by, max_rows_per_file)
+        .write.mode("overwrite")
+        .option("maxRecordsPerFile", max_rows_per_file)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)
         .parquet(path)

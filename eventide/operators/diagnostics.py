@@ -85,10 +85,13 @@ def late_version_arrivals(df: DataFrame) -> DataFrame:
 
     A row is late when a row of its key with strictly earlier ``received_at``
     has a strictly later event time. Rows are first reduced to the latest
-    event time per (key, arrival instant), so the running maximum runs over
-    arrivals (files), not rows; the join back is keyed by (key, arrival), so
-    a hot key's rows spread over its files.
+    event time per (key, arrival instant); the maximum over strictly earlier
+    arrivals is then a running value over arrivals (``max_before``), which
+    never gathers a hot key's history in one task. The join back is keyed by
+    (key, arrival), so a hot key's rows spread over its arrivals.
     """
+    from eventide.operators.running import max_before
+
     keyed = df.select(
         "event_id",
         "domain",
@@ -98,17 +101,9 @@ def late_version_arrivals(df: DataFrame) -> DataFrame:
         "received_at",
         event_time().alias("_t"),
     )
-    per_arrival = keyed.groupBy("domain", "event_type", "entity_id", "received_at").agg(F.max("_t").alias("_m"))
-    from pyspark.sql import Window
-
-    w = (
-        Window.partitionBy("domain", "event_type", "entity_id")
-        .orderBy("received_at")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    newer = per_arrival.select(
-        "domain", "event_type", "entity_id", "received_at", F.max("_m").over(w).alias("newer_time")
-    )
+    key = ["domain", "event_type", "entity_id"]
+    per_arrival = keyed.groupBy(*key, "received_at").agg(F.max("_t").alias("_m"))
+    newer = max_before(per_arrival, key, "received_at", "_m", name="newer_time")
     cond = (
         F.col("k.domain").eqNullSafe(F.col("n.domain"))
         & F.col("k.event_type").eqNullSafe(F.col("n.event_type"))

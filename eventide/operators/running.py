@@ -1,0 +1,89 @@
+"""Running values over the earlier rows of a key, without a per-key task.
+
+A window partitioned by the key sorts every row of a hot key in one task.
+Here rows are range-partitioned on (key, order), so one key can span many
+partitions; each partition computes its running value in key order over
+Arrow batches, and a table of partition-edge keys (at most two per
+partition) carries the value of a key's rows in earlier partitions.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from eventide.operators.sorted_runs import max_before_sorted_partition
+from eventide.session import checkpoint_dir
+
+
+def _null_safe_eq(left: str, right: str, names: Sequence[str]) -> Column:
+    cond = None
+    for n in names:
+        c = F.col(f"{left}.{n}").eqNullSafe(F.col(f"{right}.{n}"))
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def max_before(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    value: str,
+    name: str = "max_before",
+    partitions: int | None = None,
+) -> DataFrame:
+    """``df`` plus ``name``: the greatest ``value`` (a timestamp) over rows of
+    the same key whose ``order`` is strictly smaller.
+
+    ``(keys, order)`` must be unique in ``df`` (aggregate first), so "rows
+    before" are exactly the rows with a smaller ``order``.
+    """
+    spark = df.sparkSession
+    keys = list(keys)
+    cols = df.columns
+    if partitions is None:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [F.col(k).asc_nulls_first() for k in keys] + [F.col(order).asc_nulls_first()]
+    ranged = df.repartitionByRange(partitions, *sort_cols).sortWithinPartitions(*sort_cols)
+    schema = T.StructType(
+        df.schema.fields
+        + [T.StructField("_pid", T.IntegerType()), T.StructField("_before", T.TimestampNTZType())]
+    )
+    local = ranged.mapInArrow(max_before_sorted_partition(keys, value), schema)
+    # The edge tables below must see the same range partitions as the rows.
+    checkpoint_dir(spark)
+    local = local.checkpoint(eager=True)
+
+    kstruct = F.struct(*[F.col(k) for k in keys])
+    edges = local.groupBy("_pid").agg(F.min(kstruct).alias("_a"), F.max(kstruct).alias("_z"))
+    edge_keys = (
+        edges.select(F.col("_a").alias("_e"))
+        .union(edges.select(F.col("_z").alias("_e")))
+        .distinct()
+        .select(*[F.col(f"_e.{k}").alias(k) for k in keys])
+    )
+    totals = (
+        local.select("_pid", *keys, value)
+        .alias("t")
+        .join(F.broadcast(edge_keys.alias("e")), _null_safe_eq("t", "e", keys), "left_semi")
+        .groupBy("_pid", *keys)
+        .agg(F.max(value).alias("_total"))
+    )
+    carry = (
+        F.broadcast(totals.alias("a"))
+        .join(totals.alias("b"), _null_safe_eq("a", "b", keys) & (F.col("a._pid") < F.col("b._pid")))
+        .groupBy(F.col("b._pid").alias("_pid"), *[F.col(f"b.{k}").alias(k) for k in keys])
+        .agg(F.max("a._total").alias("_carry"))
+    )
+    joined = local.alias("l").join(
+        F.broadcast(carry.alias("r")),
+        (F.col("l._pid") == F.col("r._pid")) & _null_safe_eq("l", "r", keys),
+        "left",
+    )
+    return joined.select(
+        *[F.col(f"l.{c}").alias(c) for c in cols],
+        F.greatest(F.col("l._before"), F.col("r._carry")).alias(name),
+    )

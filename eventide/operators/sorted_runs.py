@@ -71,3 +71,46 @@ def number_sorted_partition(key_names: list[str]):
             )
 
     return run
+
+
+def max_before_sorted_partition(key_names: list[str], value_name: str):
+    """Arrow batch function over a partition sorted by (key, order): for each
+    row, the greatest ``value_name`` (a timestamp) among earlier rows of the
+    same key in this partition, null when there is none. Nulls are ignored.
+    State carries across batches."""
+
+    def run(batches):
+        import pandas as pd
+        from pyspark import TaskContext
+
+        pid = TaskContext.get().partitionId()
+        lowest = np.iinfo(np.int64).min
+        last_key = None
+        carried = lowest
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            change = key_changes(batch, key_names)
+            first_key = tuple(batch.column(k)[0].as_py() for k in key_names)
+            continues = last_key is not None and first_key == last_key
+            change[0] = True
+            seg = np.cumsum(change)
+            values = batch.column(value_name).cast(pa.timestamp("us")).to_numpy(zero_copy_only=False)
+            v = values.astype("datetime64[us]").astype(np.int64)
+            incl = pd.Series(v).groupby(seg).cummax().to_numpy()
+            excl = np.empty(n, dtype=np.int64)
+            excl[1:] = incl[:-1]
+            excl[change] = lowest
+            if continues:
+                first = seg == seg[0]
+                excl[first] = np.maximum(excl[first], carried)
+                incl[first] = np.maximum(incl[first], carried)
+            last_key = tuple(batch.column(k)[n - 1].as_py() for k in key_names)
+            carried = int(incl[-1])
+            before = pa.array(excl.astype("datetime64[us]"), type=pa.timestamp("us"), mask=excl == lowest)
+            yield batch.append_column("_pid", pa.array(np.full(n, pid, dtype=np.int32))).append_column(
+                "_before", before
+            )
+
+    return run

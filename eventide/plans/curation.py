@@ -30,10 +30,10 @@ from eventide.schema import CURATED_COLUMNS, NUMERIC_FIELDS, REQUIRED_COLUMNS
 from eventide.session import scratch_path
 from eventide.sources.parquet_table import (
     DEFAULT_MAX_ROWS_PER_FILE,
-    cluster_for_write,
     folder_files,
     overwrite_table,
     read_partitioned,
+    refuse_overlap,
     write_partitioned,
 )
 from eventide.plans.sql_parts import EVENT_TIME_SQL, KEPT_EVENTS_CTE
@@ -76,16 +76,15 @@ def curate(
 ) -> CurationResult:
     """Curate ``events`` into the partitioned table at ``output``.
 
-    Fails before touching ``output`` if the source is empty or lacks a
-    required column. Replaces the whole earlier table, so a rerun over the
-    same input gives the same table and a key whose newest version moved to
-    another day leaves no row behind.
+    Fails before touching ``output`` if the source is empty, lacks a
+    required column or is read from inside ``output``. Replaces the whole
+    earlier table (static overwrite), so a rerun over the same input gives
+    the same table and a key whose newest version moved to another day
+    leaves no row behind.
     """
     missing = missing_columns(events, REQUIRED_COLUMNS)
     if missing:
         raise CheckFailed(f"source lacks required columns: {missing}")
-    if events.isEmpty():
-        raise CheckFailed("source is empty")
 
     source_obs = Observation("source_profile")
     flat_cols = [F.col(p).alias(f"_p_{f}") for p, f in zip(PAYLOAD_PATHS, NUMERIC_FIELDS)]
@@ -94,25 +93,27 @@ def curate(
     )
     per_key = keep_latest(observed.select(*events.columns), count_as="_n").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        summary = per_key.agg(
-            F.count(F.lit(1)).alias("keys"), F.sum(F.col("_n") - 1).cast("bigint").alias("superseded")
-        ).first()
+        # One pass: fills the cache, completes the source profile, and gives
+        # keys and superseded rows per domain.
+        per_domain = (
+            per_key.groupBy("domain")
+            .agg(F.count(F.lit(1)).alias("keys"), F.sum(F.col("_n") - 1).cast("bigint").alias("count"))
+            .collect()
+        )
         metrics = source_obs.get
         source_rows = int(metrics["rows"])
-        superseded_rows = int(summary["superseded"] or 0)
+        if source_rows == 0:
+            raise CheckFailed("source is empty")
+        superseded_rows = sum(int(r["count"]) for r in per_domain)
 
         curated = dated(per_key.drop("_n"))
-        overwrite_table(
-            curated,
-            output,
-            required=REQUIRED_COLUMNS,
-            max_rows_per_file=max_rows_per_file,
-        )
+        missing_new = missing_columns(curated, REQUIRED_COLUMNS)
+        if missing_new:
+            raise CheckFailed(f"curated rows lack columns: {missing_new}")
+        refuse_overlap(events, output)
+        write_partitioned(curated, output, mode="overwrite", max_rows_per_file=max_rows_per_file)
         duplicates = spark.createDataFrame(
-            per_key.groupBy("domain").agg(F.sum(F.col("_n") - 1).cast("bigint").alias("count"))
-            .where(F.col("count") > 0)
-            .collect(),
-            "domain string, count bigint",
+            [(r["domain"], r["count"]) for r in per_domain if r["count"] > 0], "domain string, count bigint"
         )
         source_profile = spark.createDataFrame(
             [(f, *rest) for f, *rest in profile_rows(metrics, [f"_p_{f}" for f in NUMERIC_FIELDS])], PROFILE_SCHEMA

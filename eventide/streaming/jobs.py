@@ -17,7 +17,7 @@ into the current result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +27,7 @@ from eventide.functions.keys import entity_key, version_order
 from eventide.operators.dedup import keep_latest, superseded_counts
 from eventide.operators.merge import dated, upsert
 from eventide.operators.reports import total_by
+from eventide.operators.running import max_before
 from eventide.schema import ENVELOPE
 from eventide.sources.json_lines import classify_lines, quarantined, valid_events
 from eventide.sources.parquet_table import path_exists, read_partitioned, write_partitioned
@@ -227,8 +228,7 @@ def late_arrivals_stream(events: DataFrame, state_out: str, late_out: str, check
                     cond = e if cond is None else cond & e
                 earlier = earlier.alias("e").join(mine.alias("m"), cond, "left_semi")
             arrivals = earlier.unionByName(mine).groupBy(*key, "received_at").agg(F.max("_m").alias("_m"))
-            w = Window.partitionBy(*key).orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
-            newer = arrivals.select(*key, "received_at", F.max("_m").over(w).alias("newer_time"))
+            newer = max_before(arrivals, key, "received_at", "_m", name="newer_time")
             cond = None
             for k in key:
                 e = F.col(f"r.{k}").eqNullSafe(F.col(f"n.{k}"))

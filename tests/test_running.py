@@ -1,0 +1,21 @@
+import datetime as dt
+import random
+
+import pytest
+
+from eventide.operators.running import max_before
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 9])
+def test_max_before_matches_brute_force(spark, partitions):
+    rnd = random.Random(partitions)
+    rows = []
+    for i in range(400):
+        key = "hot" if rnd.random() < 0.5 else rnd.choice(["a", "b", None])  # one key holds half the rows
+        t = None if rnd.random() < 0.1 else dt.datetime(2024, 1, 1) + dt.timedelta(hours=rnd.randint(0, 500))
+        rows.append((key, i, t))
+    df = spark.createDataFrame(rows, "k string, o int, v timestamp_ntz")
+    got = {(r["k"], r["o"]): r["max_before"] for r in max_before(df, ["k"], "o", "v", partitions=partitions).collect()}
+    for k, o, _ in rows:
+        earlier = [v for kk, oo, v in rows if kk == k and oo < o and v is not None]
+        assert got[(k, o)] == (max(earlier) if earlier else None)

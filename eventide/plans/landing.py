@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.plans.curation import CURATED_COLUMNS, curate
+from eventide.plans.curation import curate
 from eventide.plans.tables import event_log, table
 from eventide.schema import ENVELOPE
 from eventide.session import scratch_path
@@ -201,4 +201,3 @@ SELECT COALESCE(l.file_name, c.file_name) AS file_name, l.batch_no, l.kind,
        CAST(COALESCE(c.events, 0) AS BIGINT) AS events, l.file_name IS NOT NULL AS listed
 FROM l FULL OUTER JOIN c ON l.file_name = c.file_name"""
 
-__all__ = ["CURATED_COLUMNS"]

@@ -1,0 +1,159 @@
+"""Reproducible synthetic events, generated as a distributed Spark job.
+
+Each value is drawn from a hash of (seed, field, row id), so the same
+arguments give the same rows however the range is partitioned. Batches
+mimic a producer that lands, per batch, one regular file of ``total`` events
+and one file of ``total * reuse_rate`` events whose event ids are one of
+three constants (unrelated events sharing an id).
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Event types, one per domain (domain = text before the first '-').
+EVENT_TYPES = ["account-status-change", "transaction-new-value"]
+
+# Account statuses an account moves between.
+STATUSES = ["ACTIVE", "INACTIVE", "SUSPENDED", "BLOCKED", "DELETED"]
+
+# The three event ids that files of reused ids draw from.
+REUSED_EVENT_IDS = [
+    "1a1a1a1a-1a1a-1a1a-1a1a-1a1a1a1a1a1a",
+    "2b2b2b2b-2b2b-2b2b-2b2b-2b2b2b2b2b2b",
+    "3c3c3c3c-3c3c-3c3c-3c3c-3c3c3c3c3c3c",
+]
+
+# Currency codes transactions are drawn in.
+CURRENCIES = ["BRL", "USD", "EUR", "GBP", "JPY", "ARS", "CLP", "MXN", "CAD", "CHF"]
+
+# Words the short reason sentences are made of.
+REASON_WORDS = [
+    "customer", "request", "fraud", "review", "manual", "check", "limit", "update", "dormant", "account",
+    "compliance", "hold", "released", "verified", "pending", "closure", "dispute", "agent", "rule", "batch",
+]
+
+
+def _draw(seed: int, field: str, row: Column) -> Column:
+    """A non-negative 63-bit draw for (seed, field, row)."""
+    return F.abs(F.xxhash64(F.lit(seed), F.lit(field), row))
+
+
+def _pick(values: list[str], seed: int, field: str, row: Column) -> Column:
+    arr = F.array(*[F.lit(v) for v in values])
+    return F.element_at(arr, (F.pmod(_draw(seed, field, row), F.lit(len(values))) + 1).cast("int"))
+
+
+def _uuid(seed: int, field: str, row: Column) -> Column:
+    """UUID-4 text from an md5 of (seed, field, row)."""
+    h = F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(field), row.cast("string")))
+    return F.concat_ws(
+        "-",
+        F.substring(h, 1, 8),
+        F.substring(h, 9, 4),
+        F.concat(F.lit("4"), F.substring(h, 14, 3)),
+        F.concat(F.lit("a"), F.substring(h, 18, 3)),
+        F.substring(h, 21, 12),
+    )
+
+
+def account_payload(row: Column, seed: int, id_digits: int = 6) -> Column:
+    """Account status change: id, old and new status, a short reason."""
+    words = [_pick(REASON_WORDS, seed, f"reason{i}", row) for i in range(5)]
+    reason = F.concat(F.initcap(F.concat_ws(" ", *words)), F.lit("."))
+    return F.struct(
+        F.lit(None).cast("bigint").alias("account_dest_id"),
+        F.lit(None).cast("bigint").alias("account_orig_id"),
+        F.lit(None).cast("double").alias("amount"),
+        F.lit(None).cast("string").alias("currency"),
+        F.pmod(_draw(seed, "id", row), F.lit(10**id_digits)).alias("id"),
+        _pick(STATUSES, seed, "new_status", row).alias("new_status"),
+        _pick(STATUSES, seed, "old_status", row).alias("old_status"),
+        reason.alias("reason"),
+    )
+
+
+def transaction_payload(row: Column, seed: int, id_digits: int = 6) -> Column:
+    """New transaction value: id, origin and destination accounts, a positive
+    amount with up to six decimals, a currency."""
+    cents = F.pmod(_draw(seed, "amount", row), F.lit(10**10)) + 1
+    return F.struct(
+        F.pmod(_draw(seed, "dest", row), F.lit(10**id_digits)).alias("account_dest_id"),
+        F.pmod(_draw(seed, "orig", row), F.lit(10**id_digits)).alias("account_orig_id"),
+        (cents / F.lit(10**6)).cast("double").alias("amount"),
+        _pick(CURRENCIES, seed, "currency", row).alias("currency"),
+        F.pmod(_draw(seed, "id", row), F.lit(10**id_digits)).alias("id"),
+        F.lit(None).cast("string").alias("new_status"),
+        F.lit(None).cast("string").alias("old_status"),
+        F.lit(None).cast("string").alias("reason"),
+    )
+
+
+def generate_events(
+    spark: SparkSession,
+    n: int,
+    seed: int = 0,
+    start: dt.datetime = dt.datetime(2022, 1, 1),
+    end: dt.datetime = dt.datetime(2024, 12, 31, 23, 59, 59),
+    id_digits: int = 6,
+    first_row: int = 0,
+) -> DataFrame:
+    """``n`` events with rows ``first_row .. first_row + n - 1``: a UUID, one of
+    the two event types, a time in [start, end] to the second and the
+    payload of its type. ``id_digits`` bounds entity ids, so a smaller value
+    forces more versions per entity."""
+    span = int((end - start).total_seconds()) + 1
+    base = int(start.replace(tzinfo=dt.timezone.utc).timestamp())
+    row = F.col("id")
+    event_type = _pick(EVENT_TYPES, seed, "event_type", row)
+    seconds = F.lit(base) + F.pmod(_draw(seed, "time", row), F.lit(span))
+    ts = F.date_format(F.timestamp_seconds(seconds).cast("timestamp_ntz"), "yyyy-MM-dd'T'HH:mm:ss")
+    data = F.when(event_type == EVENT_TYPES[0], account_payload(row, seed, id_digits)).otherwise(
+        transaction_payload(row, seed, id_digits)
+    )
+    return spark.range(first_row, first_row + n).select(
+        _uuid(seed, "event_id", row).alias("event_id"),
+        ts.alias("timestamp"),
+        F.substring_index(event_type, "-", 1).alias("domain"),
+        event_type.alias("event_type"),
+        data.alias("data"),
+        row.alias("_row"),
+    )
+
+
+def generate_batches(
+    spark: SparkSession,
+    batches: int = 5,
+    total: int = 10_000,
+    reuse_rate: float = 0.1,
+    seed: int = 0,
+    id_digits: int = 6,
+) -> DataFrame:
+    """Per batch, ``total`` regular events plus ``int(total * reuse_rate)``
+    events whose ``event_id`` is one of three constants, with ``batch_no``,
+    ``kind`` ('regular' or 'reused_ids') and a ``source_file`` name per
+    (batch, kind). One ``spark.range`` covers every batch; integer division
+    of the row number gives the batch."""
+    reused = int(total * reuse_rate)
+    per_batch = total + reused
+    events = generate_events(spark, batches * per_batch, seed, id_digits=id_digits)
+    row = F.col("_row")
+    batch_no = (row / per_batch).cast("bigint")
+    is_reused = F.pmod(row, F.lit(per_batch)) >= total
+    kind = F.when(is_reused, F.lit("reused_ids")).otherwise(F.lit("regular"))
+    event_id = F.when(is_reused, _pick(REUSED_EVENT_IDS, seed, "reused_id", row)).otherwise(F.col("event_id"))
+    file_uuid = _uuid(seed, "file", batch_no * 2 + is_reused.cast("bigint"))
+    source_file = F.concat(F.lit("events_"), file_uuid, F.lit("_"), F.format_string("%06d", batch_no), F.lit(".json"))
+    return events.select(
+        event_id.alias("event_id"),
+        "timestamp",
+        "domain",
+        "event_type",
+        "data",
+        batch_no.alias("batch_no"),
+        kind.alias("kind"),
+        source_file.alias("source_file"),
+    )

@@ -24,13 +24,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.event_time import event_time
 from eventide.functions.keys import entity_key, version_order
-from eventide.operators.dedup import keep_latest, superseded_counts
+from eventide.operators.dedup import keep_latest
 from eventide.operators.merge import dated, upsert
 from eventide.operators.reports import total_by
 from eventide.operators.running import max_before
 from eventide.schema import ENVELOPE
 from eventide.sources.json_lines import classify_lines, quarantined, valid_events
-from eventide.sources.parquet_table import path_exists, read_partitioned, write_partitioned
+from eventide.sources.parquet_table import path_exists, write_partitioned
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -250,20 +250,3 @@ def late_arrivals_stream(events: DataFrame, state_out: str, late_out: str, check
 
 def late_arrivals_now(spark: SparkSession, late_out: str) -> DataFrame:
     return _read_batches(spark, late_out, LATE_SCHEMA)
-
-
-__all__ = [
-    "curate_partitions_stream",
-    "currency_totals_now",
-    "duplicate_report_now",
-    "file_stream",
-    "ingest_lines_stream",
-    "keep_latest_stream",
-    "key_counts_stream",
-    "late_arrivals_now",
-    "late_arrivals_stream",
-    "latest_versions",
-    "read_outputs",
-    "read_partitioned",
-    "superseded_counts",
-]

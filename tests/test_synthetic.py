@@ -1,0 +1,49 @@
+import os
+from collections import Counter
+
+from compare import canon
+from eventide.operators.dedup import keep_latest
+from eventide.sources.json_files import read_json_events, write_json_batches
+from eventide.sources.synthetic import CURRENCIES, REUSED_EVENT_IDS, STATUSES, generate_batches, generate_events
+
+
+def test_defaults_give_55000_rows_in_10_files(spark):
+    df = generate_batches(spark)
+    stats = df.groupBy("kind").agg({"*": "count", "source_file": "approx_count_distinct"}).collect()
+    counts = {r["kind"]: r["count(1)"] for r in stats}
+    assert counts == {"regular": 50_000, "reused_ids": 5_000}
+    assert df.select("source_file").distinct().count() == 10
+    assert {r[0] for r in df.where("kind = 'reused_ids'").select("event_id").distinct().collect()} <= set(REUSED_EVENT_IDS)
+
+
+def test_same_rows_for_any_partitioning(spark):
+    a = generate_events(spark, 2000, seed=7).collect()
+    b = generate_events(spark, 2000, seed=7).repartition(13).collect()
+    assert Counter(canon(tuple(r)) for r in a) == Counter(canon(tuple(r)) for r in b)
+    assert generate_events(spark, 10, seed=8).collect() != generate_events(spark, 10, seed=7).collect()
+
+
+def test_values_follow_the_event_shape(spark):
+    rows = generate_events(spark, 3000, seed=1).collect()
+    for r in rows:
+        assert r["domain"] == r["event_type"].split("-")[0]
+        d = r["data"]
+        assert 0 <= d["id"] < 10**6
+        if r["domain"] == "account":
+            assert d["new_status"] in STATUSES and d["old_status"] in STATUSES and d["amount"] is None
+            assert d["reason"].endswith(".")
+        else:
+            assert d["amount"] > 0 and d["currency"] in CURRENCIES and d["reason"] is None
+        assert "2022-01-01T00:00:00" <= r["timestamp"] <= "2024-12-31T23:59:59"
+    assert len({r["event_id"] for r in rows}) == len(rows)
+
+
+def test_small_id_range_forces_versions(spark, scratch):
+    df = generate_batches(spark, batches=2, total=500, id_digits=2)
+    kept = keep_latest(df.drop("batch_no", "kind", "source_file"))
+    assert kept.count() <= 2 * 100 < df.count()
+    landing = os.path.join(scratch, "landing")
+    write_json_batches(df, landing, group="source_file")
+    back = read_json_events(spark, landing, with_source=False)
+    want = Counter(canon(tuple(r)) for r in df.select("event_id", "timestamp", "domain", "event_type", "data").collect())
+    assert Counter(canon(tuple(r)) for r in back.collect()) == want

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.functions.event_time import event_time
 from eventide.functions.keys import entity_key, version_order
 from eventide.operators.sorted_runs import number_sorted_partition
 from eventide.session import checkpoint_dir
@@ -39,30 +40,46 @@ def _order(order: Sequence[Column] | None) -> list[Column]:
     return list(order) if order is not None else version_order()
 
 
+# Default dedup spec: key and newest-first order, where a name stands for an
+# input column carried as is and a Column is computed.
+def default_keys() -> list:
+    return ["domain", "event_type", F.col("data.id")]
+
+
+def default_order() -> list:
+    return [event_time("timestamp"), "event_id", "data", "timestamp"]
+
+
 def keep_latest(
     df: DataFrame,
-    keys: Sequence[Column] | None = None,
-    order: Sequence[Column] | None = None,
+    keys: Sequence[Column | str] | None = None,
+    order: Sequence[Column | str] | None = None,
     count_as: str | None = None,
 ) -> DataFrame:
     """One row per key: the row whose ``order`` values are greatest.
 
-    ``order`` columns compare left to right with nulls lowest; the whole row
-    breaks remaining ties, so the result never depends on row order. The
-    output has exactly the input's columns, plus the key's row count named
-    ``count_as`` when given (the same aggregation computes it).
+    ``order`` items compare left to right with nulls lowest; every remaining
+    column breaks ties after them, so the result never depends on row
+    order. Keys and order items given as column names are carried once:
+    the aggregation buffer holds the order values, then the other columns,
+    and key columns come from the grouping itself, so no column crosses the
+    shuffle twice. The output has exactly the input's columns, plus the
+    key's row count named ``count_as`` when given.
     """
-    keys, order = _keys(keys), _order(order)
+    keys = list(keys) if keys is not None else default_keys()
+    order = list(order) if order is not None else default_order()
     cols = df.columns
-    best = F.max(
-        F.struct(
-            *[o.alias(f"_o{i}") for i, o in enumerate(order)],
-            F.struct(*[F.col(c) for c in cols]).alias("_row"),
-        )
-    ).alias("_best")
+    key_names = [k for k in keys if isinstance(k, str)]
+    order_names = [o for o in order if isinstance(o, str)]
+    carried = [c for c in cols if c not in key_names and c not in order_names]
+    fields = [F.col(o).alias(o) if isinstance(o, str) else o.alias(f"_o{i}") for i, o in enumerate(order)]
+    fields += [F.col(c).alias(c) for c in carried]
+    best = F.max(F.struct(*fields)).alias("_best")
     extra = [F.count(F.lit(1)).alias(count_as)] if count_as else []
-    grouped = df.groupBy(*[k.alias(f"_k{i}") for i, k in enumerate(keys)]).agg(best, *extra)
-    return grouped.select(*[F.col(f"_best._row.{c}").alias(c) for c in cols], *([count_as] if count_as else []))
+    group = [F.col(k).alias(k) if isinstance(k, str) else k.alias(f"_k{i}") for i, k in enumerate(keys)]
+    grouped = df.groupBy(*group).agg(best, *extra)
+    out = [F.col(c) if c in key_names else F.col(f"_best.{c}").alias(c) for c in cols]
+    return grouped.select(*out, *([count_as] if count_as else []))
 
 
 def superseded(

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.event_time import event_time
-from eventide.functions.keys import entity_key, version_order
+from eventide.functions.keys import entity_key
 from eventide.operators.dedup import keep_latest
 from eventide.operators.merge import dated, upsert
 from eventide.operators.reports import total_by
@@ -75,12 +75,7 @@ def keep_latest_stream(events: DataFrame, out: str, checkpoint: str) -> None:
     with their current newest row. A late, older event never wins, and no
     event is dropped for being old (no watermark).
     """
-    cols = ENVELOPE
-    order = version_order()
-    best = F.max(F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], F.struct(*cols).alias("_row")))
-    keys = entity_key()
-    state = events.groupBy(*[k.alias(f"_k{i}") for i, k in enumerate(keys)]).agg(best.alias("_best"))
-    changed = state.select(*[F.col(f"_best._row.{c}").alias(c) for c in cols])
+    changed = keep_latest(events.select(*ENVELOPE))
     writer = changed.writeStream.outputMode("update").foreachBatch(lambda df, i: _write_batch(df, out, i))
     _run(writer, checkpoint, f"keep_latest_{abs(hash(out))}")
 

@@ -106,11 +106,12 @@ def generate_events(
     payload of its type. ``id_digits`` bounds entity ids, so a smaller value
     forces more versions per entity."""
     span = int((end - start).total_seconds()) + 1
-    base = int(start.replace(tzinfo=dt.timezone.utc).timestamp())
     row = F.col("id")
     event_type = _pick(EVENT_TYPES, seed, "event_type", row)
-    seconds = F.lit(base) + F.pmod(_draw(seed, "time", row), F.lit(span))
-    ts = F.date_format(F.timestamp_seconds(seconds).cast("timestamp_ntz"), "yyyy-MM-dd'T'HH:mm:ss")
+    # Local date-time arithmetic on timestamp_ntz: no session time zone involved.
+    origin = F.lit(start.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    offset = F.pmod(_draw(seed, "time", row), F.lit(span))
+    ts = F.date_format(F.timestamp_add("SECOND", offset, origin), "yyyy-MM-dd'T'HH:mm:ss")
     data = F.when(event_type == EVENT_TYPES[0], account_payload(row, seed, id_digits)).otherwise(
         transaction_payload(row, seed, id_digits)
     )

@@ -23,6 +23,18 @@ def test_same_rows_for_any_partitioning(spark):
     assert generate_events(spark, 10, seed=8).collect() != generate_events(spark, 10, seed=7).collect()
 
 
+def test_times_do_not_depend_on_the_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        a = [r["timestamp"] for r in generate_events(spark, 50, seed=3).collect()]
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        b = [r["timestamp"] for r in generate_events(spark, 50, seed=3).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert a == b
+
+
 def test_values_follow_the_event_shape(spark):
     rows = generate_events(spark, 3000, seed=1).collect()
     for r in rows:

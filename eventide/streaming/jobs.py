@@ -27,7 +27,7 @@ from eventide.functions.keys import entity_key
 from eventide.operators.dedup import keep_latest
 from eventide.operators.merge import dated, upsert
 from eventide.operators.reports import total_by
-from eventide.operators.running import max_before
+from eventide.streaming.arrival_state import STATE_SCHEMA, flag_late_arrivals
 from eventide.schema import ENVELOPE
 from eventide.sources.json_lines import classify_lines, quarantined, valid_events
 from eventide.sources.parquet_table import path_exists, write_partitioned
@@ -167,16 +167,6 @@ def read_outputs(spark: SparkSession, out: str, schema: T.StructType) -> DataFra
 
 # --- late arrivals -----------------------------------------------------------
 
-ARRIVAL_SCHEMA = T.StructType(
-    [
-        T.StructField("domain", T.StringType()),
-        T.StructField("event_type", T.StringType()),
-        T.StructField("entity_id", T.LongType()),
-        T.StructField("received_at", T.TimestampNTZType()),
-        T.StructField("_m", T.TimestampNTZType()),
-    ]
-)
-
 LATE_SCHEMA = T.StructType(
     [
         T.StructField("event_id", T.StringType()),
@@ -190,58 +180,34 @@ LATE_SCHEMA = T.StructType(
 )
 
 
-def late_arrivals_stream(events: DataFrame, state_out: str, late_out: str, checkpoint: str) -> None:
-    """Flag, per micro-batch, rows older than a version of their key that
+def late_arrivals_stream(events: DataFrame, late_out: str, checkpoint: str) -> None:
+    """Flag, as files land, rows older than a version of their key that
     landed strictly earlier.
 
-    State is the latest event time per (key, arrival instant), one folder
-    per batch. A batch reads the state of earlier batches for its own keys
-    only, adds its own arrivals, and takes for each arrival the running
-    maximum over strictly earlier arrivals of the key.
+    A custom stateful operator (``applyInPandasWithState``): per key the
+    state store keeps three timestamps (last arrival instant, newest event
+    time, newest event time before that instant), so each micro-batch costs
+    only its own rows, whatever the key's history. Late rows go to a
+    Parquet file sink, which records each batch once.
     """
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select(
-            "event_id", "domain", "event_type", F.col("data.id").alias("entity_id"), "timestamp", "received_at",
-            event_time().alias("_t"),
-        ).persist()
-        try:
-            mine = rows.groupBy("domain", "event_type", "entity_id", "received_at").agg(F.max("_t").alias("_m"))
-            key = ["domain", "event_type", "entity_id"]
-            earlier = spark.createDataFrame([], ARRIVAL_SCHEMA)
-            if path_exists(spark, state_out):
-                earlier = (
-                    spark.read.schema(T.StructType(ARRIVAL_SCHEMA.fields + [T.StructField("batch", T.LongType())]))
-                    .parquet(state_out)
-                    .where(F.col("batch") < batch_id)
-                    .drop("batch")
-                )
-                cond = None
-                for k in key:
-                    e = F.col(f"e.{k}").eqNullSafe(F.col(f"m.{k}"))
-                    cond = e if cond is None else cond & e
-                earlier = earlier.alias("e").join(mine.alias("m"), cond, "left_semi")
-            arrivals = earlier.unionByName(mine).groupBy(*key, "received_at").agg(F.max("_m").alias("_m"))
-            newer = max_before(arrivals, key, "received_at", "_m", name="newer_time")
-            cond = None
-            for k in key:
-                e = F.col(f"r.{k}").eqNullSafe(F.col(f"n.{k}"))
-                cond = e if cond is None else cond & e
-            late = (
-                rows.alias("r")
-                .join(newer.alias("n"), cond & (F.col("r.received_at") == F.col("n.received_at")))
-                .where(F.col("r._t").isNotNull() & (F.col("n.newer_time") > F.col("r._t")))
-                .select("r.event_id", "r.domain", "r.event_type", "r.entity_id", "r.timestamp", "r.received_at",
-                        "n.newer_time")
-            )
-            _write_batch(late, late_out, batch_id)
-            _write_batch(mine, state_out, batch_id)
-        finally:
-            rows.unpersist()
-
-    _run(events.writeStream.foreachBatch(apply), checkpoint, f"late_{abs(hash(late_out))}")
+    rows = events.select(
+        "event_id",
+        "domain",
+        "event_type",
+        F.col("data.id").alias("entity_id"),
+        "timestamp",
+        "received_at",
+        event_time().alias("_t"),
+    )
+    late = rows.groupBy("domain", "event_type", "entity_id").applyInPandasWithState(
+        flag_late_arrivals, LATE_SCHEMA, STATE_SCHEMA, "append", "NoTimeout"
+    )
+    writer = late.writeStream.outputMode("append").format("parquet").option("path", late_out)
+    _run(writer, checkpoint, f"late_{abs(hash(late_out))}")
 
 
 def late_arrivals_now(spark: SparkSession, late_out: str) -> DataFrame:
-    return _read_batches(spark, late_out, LATE_SCHEMA)
+    """Late rows flagged so far by ``late_arrivals_stream``."""
+    if not path_exists(spark, late_out):
+        return spark.createDataFrame([], LATE_SCHEMA)
+    return spark.read.schema(LATE_SCHEMA).parquet(late_out)

@@ -19,3 +19,18 @@ def test_max_before_matches_brute_force(spark, partitions):
     for k, o, _ in rows:
         earlier = [v for kk, oo, v in rows if kk == k and oo < o and v is not None]
         assert got[(k, o)] == (max(earlier) if earlier else None)
+
+
+def test_operators_accept_empty_input(spark):
+    from eventide.operators.dedup import keep_latest, rank_versions, superseded
+    from eventide.operators.reports import profile
+    from eventide.schema import EVENT_SCHEMA
+
+    empty = spark.createDataFrame([], EVENT_SCHEMA)
+    assert rank_versions(empty).count() == 0
+    assert keep_latest(empty).count() == 0
+    assert superseded(empty).count() == 0
+    rows = profile(spark.createDataFrame([], "a double"), ["a"], exact=True).collect()
+    assert rows[0]["count"] == 0 and rows[0]["p50"] is None
+    none = spark.createDataFrame([], "k string, o int, v timestamp_ntz")
+    assert max_before(none, ["k"], "o", "v").count() == 0

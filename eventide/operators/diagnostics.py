@@ -146,3 +146,35 @@ def domain_type_mismatch(df: DataFrame) -> DataFrame:
     return df.select("event_id", "domain", "event_type", expected.alias("expected_domain"), "source_file").where(
         ~F.col("domain").eqNullSafe(F.col("expected_domain"))
     )
+
+
+def arrival_lag_profile(df: DataFrame, probs=(0.5, 0.95)) -> DataFrame:
+    """How long events take to land, per domain.
+
+    Lag = ``received_at`` minus event time, in seconds (negative when an
+    event is stamped after its file landed). Per domain (null a group): rows
+    with a readable event time, rows stamped after landing, and the lag's
+    minimum, exact quantiles (linear interpolation, ``exact_quantiles``,
+    which never gathers a domain in one task) and maximum.
+    """
+    from eventide.operators.reports import exact_quantiles
+
+    lag = (F.timestamp_diff("MICROSECOND", event_time(), F.col("received_at")) / F.lit(1_000_000.0)).alias("value")
+    values = df.select("domain", lag).where(F.col("value").isNotNull())
+    moments = values.groupBy("domain").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("value") < 0).alias("stamped_after_landing"),
+        F.min("value").alias("min_lag_s"),
+        F.max("value").alias("max_lag_s"),
+    )
+    quantiles = exact_quantiles(values, ["domain"], probs)
+    names = [f"p{int(round(p * 100))}_lag_s" for p in probs]
+    joined = moments.alias("m").join(quantiles.alias("q"), F.col("m.domain").eqNullSafe(F.col("q.domain")), "left")
+    return joined.select(
+        "m.domain",
+        "m.events",
+        "m.stamped_after_landing",
+        "m.min_lag_s",
+        *[F.col(f"q.q{i}").alias(n) for i, n in enumerate(names)],
+        "m.max_lag_s",
+    )

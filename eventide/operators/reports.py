@@ -88,7 +88,7 @@ def exact_quantiles(
     last = F.col("_start") + F.col("_n") - 1
     cond = F.col("lo").between(F.col("_start"), last) | F.col("hi").between(F.col("_start"), last)
     for g in group:
-        cond = cond & (F.col(g) == F.col(f"_t_{g}"))
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_t_{g}"))
     picked = ranked.join(F.broadcast(targets), cond).groupBy(*group, "q").agg(
         F.max(F.when(F.col("lo").between(F.col("_start"), last), F.col("value"))).alias("v_lo"),
         F.max(F.when(F.col("hi").between(F.col("_start"), last), F.col("value"))).alias("v_hi"),

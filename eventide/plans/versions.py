@@ -172,9 +172,23 @@ WHERE a.et IS NOT NULL AND EXISTS (
     AND b.entity_id IS NOT DISTINCT FROM a.entity_id AND b.received_at < a.received_at AND b.et > a.et)"""
 
 
+def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per domain, how long events take to land: exact lag quantiles."""
+    return diagnostics.arrival_lag_profile(event_log(spark, data_dir, "received_at"))
+
+
+ARRIVAL_LAG_PROFILE_SQL = f"""WITH l AS (
+  SELECT domain, date_diff('microsecond', {EVENT_TIME_SQL}, received_at) / 1000000.0 AS lag FROM event_log)
+SELECT domain, CAST(count(*) AS BIGINT) AS events, CAST(count_if(lag < 0) AS BIGINT) AS stamped_after_landing,
+       min(lag) AS min_lag_s, quantile_cont(lag, 0.5) AS p50_lag_s, quantile_cont(lag, 0.95) AS p95_lag_s,
+       max(lag) AS max_lag_s
+FROM l WHERE lag IS NOT NULL GROUP BY domain"""
+
+
 __all__ = [
     "KEPT_EVENTS_CTE",
     "approx_kept_keys_per_domain",
+    "arrival_lag_profile",
     "busiest_entity_keys",
     "check_not_empty",
     "check_rows_removed",

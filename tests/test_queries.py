@@ -21,6 +21,7 @@ CASES = {
     "check_rows_removed": (versions.check_rows_removed, versions.CHECK_ROWS_REMOVED_SQL),
     "check_not_empty": (versions.check_not_empty, versions.CHECK_NOT_EMPTY_SQL),
     "late_version_arrivals": (versions.late_version_arrivals, versions.LATE_VERSION_ARRIVALS_SQL),
+    "arrival_lag_profile": (versions.arrival_lag_profile, versions.ARRIVAL_LAG_PROFILE_SQL),
     "currency_totals": (money.currency_totals, money.CURRENCY_TOTALS_SQL),
     "currency_totals_decimal": (money.currency_totals_decimal, money.CURRENCY_TOTALS_DECIMAL_SQL),
     "daily_currency_totals": (money.daily_currency_totals, money.DAILY_CURRENCY_TOTALS_SQL),

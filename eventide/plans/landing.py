@@ -11,7 +11,7 @@ from eventide.plans.tables import event_log, table
 from eventide.schema import ENVELOPE
 from eventide.session import scratch_path
 from eventide.sources.json_files import read_json_events, write_json_batches as write_batches
-from eventide.sources.json_lines import classify_lines, quarantined, valid_events
+from eventide.sources.json_lines import classify_lines, parsed_objects, quarantined, valid_events
 
 LINE_KEYS = ["file_name", "line_no"]
 
@@ -114,7 +114,7 @@ def infer_event_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     named as Spark columns: integers bigint, other numbers double,
     conflicting kinds string.
     """
-    lines = classify_lines(event_text_lines(spark, data_dir)).where(F.col("_v").isNotNull()).select("_v")
+    lines = parsed_objects(classify_lines(event_text_lines(spark, data_dir)))
     merged = spark.sql(
         """
         SELECT key AS field, schema_of_variant_agg(value) AS t

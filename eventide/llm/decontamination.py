@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.text_arrays import BYTE_VALUES, PIECE_BYTES, mix, powers
+from eventide.llm.text_arrays import BYTE_VALUES, PIECE_BYTES, powers
 from eventide.plans.tables import table
 
 GRAM = 12
@@ -38,13 +38,10 @@ def normalised(text: str | None) -> bytes:
 def gram_hashes(data: np.ndarray, q: int) -> np.ndarray:
     if len(data) < q:
         return np.zeros(0, np.uint64)
-    up, _ = powers(q, 3)
-    values = BYTE_VALUES[data]
-    n = len(data) - q + 1
-    total = np.zeros(n, np.uint64)
-    for i in range(q):
-        total += values[i : i + n] * up[i]
-    return mix(total)
+    up, down = powers(len(data) + 1, 3)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTE_VALUES[data] * up[:-1], out=sums[1:])
+    return (sums[q:] - sums[:-q]) * down[: len(data) - q + 1]
 
 
 def aligned_edits(item: bytes, text: bytes, first_diagonal: int, last_diagonal: int, max_edits: int) -> tuple[int, int] | None:
@@ -86,28 +83,31 @@ class Items:
         self.present = np.zeros(1 << 22, bool)
         self.present[(self.keys >> np.uint64(42)).astype(np.int64)] = True
 
-    def leaks(self, text: bytes) -> list[tuple[int, int, int, int]]:
-        """(item id, start, end, edits) of the best region of each item that leaks into a normalised text."""
-        grams = gram_hashes(np.frombuffer(text, np.uint8), self.q)
-        where = np.flatnonzero(self.present[(grams >> np.uint64(42)).astype(np.int64)])
+    def shared_grams(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Positions of the q-grams that items have too, with the range of their entries in the index."""
+        grams = gram_hashes(data, self.q)
+        where = np.flatnonzero(self.present[(grams >> np.uint64(42)).astype(np.int32)])
         low, high = np.searchsorted(self.keys, grams[where], "left"), np.searchsorted(self.keys, grams[where], "right")
-        where, low, n = where[high > low], low[high > low], (high - low)[high > low]
-        if not len(where):
-            return []
+        real = high > low
+        return where[real], low[real], high[real]
+
+    def leaks(self, text: bytes, where: np.ndarray, low: np.ndarray, high: np.ndarray) -> list[tuple[int, int, int, int]]:
+        """(item id, start, end, edits) of the best region of each item that
+        leaks into a normalised text, given the text's shared q-grams."""
+        n = high - low
         pair = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
         item, diagonal = self.item[pair], np.repeat(where, n) - self.at[pair]
         best: dict[int, tuple[int, int, int]] = {}
         # bands of 4k + 2 diagonals that start every 2k + 1: any 2k + 1 neighbours lie in one of them
         half = 2 * self.edits[item] + 1
-        for shift in (0, 1):
-            band = diagonal // half - shift
-            keys, counts = np.unique(np.stack([item, band]), axis=1, return_counts=True)
-            for k in np.flatnonzero(counts >= self.bound[keys[0]]):
-                i, first = int(keys[0, k]), int(keys[1, k] * (2 * self.edits[keys[0, k]] + 1))
-                most = int(self.edits[i]) if i not in best else best[i][0] - 1
-                found = aligned_edits(self.rows[i][1], text, first, first + 4 * int(self.edits[i]) + 1, most) if most >= 0 else None
-                if found:
-                    best[i] = found[0], max(found[1] - len(self.rows[i][1]), 0), found[1]
+        cell = diagonal // half
+        keys, counts = np.unique(np.stack([np.tile(item, 2), np.concatenate([cell, cell - 1])]), axis=1, return_counts=True)
+        for i, first in (keys[:, counts >= self.bound[keys[0]]]).T.tolist():
+            edits = int(self.edits[i])
+            most = best[i][0] - 1 if i in best else edits
+            found = aligned_edits(self.rows[i][1], text, first * (2 * edits + 1), (first + 2) * (2 * edits + 1) - 1, most) if most >= 0 else None
+            if found:
+                best[i] = found[0], max(found[1] - len(self.rows[i][1]), 0), found[1]
         return [(self.rows[i][0], start, end, edits) for i, (edits, start, end) in sorted(best.items())]
 
 
@@ -132,7 +132,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, q: int = GRAM, max_edit_ra
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = sent.value
             for batch in batches:
-                found = [(d.as_py(), *leak) for d, t in zip(batch.column("doc_id"), batch.column("text")) for leak in _leaks_in_pieces(known, normalised(t.as_py()))]
+                ids, texts = batch.column("doc_id").to_pylist(), batch.column("text")
+                found = [(ids[i], *leak) for i, leak in _search(known, (normalised(t.as_py()) for t in texts))]
                 kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32()]
                 yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], kind) for k, kind in enumerate(kinds)], ["doc_id", "item_id", "start", "end", "edits"])
 
@@ -141,17 +142,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, q: int = GRAM, max_edit_ra
     return reduce(DataFrame.unionAll, map(searched, range(blocks)))
 
 
-def _leaks_in_pieces(items: Items, text: bytes) -> list[tuple[int, int, int, int]]:
-    """Leaks of a text of any length, searched in overlapping pieces."""
-    if len(text) <= 2 * PIECE_BYTES or not len(items.length):
-        return items.leaks(text) if len(items.length) else []
-    overlap = 2 * int(items.length.max())
-    best: dict[int, tuple[int, int, int, int]] = {}
-    for at in range(0, len(text), PIECE_BYTES):
-        for item, start, end, edits in items.leaks(text[at : at + PIECE_BYTES + overlap]):
-            if item not in best or edits < best[item][3]:
-                best[item] = item, at + start, at + end, edits
-    return list(best.values())
+def _search(items: Items, texts: Iterable[bytes]) -> Iterator[tuple[int, tuple[int, int, int, int]]]:
+    """(number of the text, leak) over normalised texts, about a megabyte at a time."""
+    if not items.rows:
+        return
+    waiting: list[tuple[int, bytes]] = []
+    for text in enumerate(texts):
+        waiting.append(text)
+        if len(text[1]) > PIECE_BYTES or len(waiting) == 256:
+            yield from _search_joined(items, waiting)
+            waiting = []
+    yield from _search_joined(items, waiting)
+
+
+def _search_joined(items: Items, texts: list[tuple[int, bytes]]) -> Iterator[tuple[int, tuple[int, int, int, int]]]:
+    where, low, high = items.shared_grams(np.frombuffer(b"\0".join(t for _, t in texts), np.uint8))
+    starts = np.cumsum([0, *(len(t) + 1 for _, t in texts)])
+    first = np.searchsorted(where, starts)
+    for k in np.flatnonzero(np.diff(first) >= items.bound.min()):
+        part = slice(first[k], first[k + 1])
+        for leak in items.leaks(texts[k][1], where[part] - starts[k], low[part], high[part]):
+            yield texts[k][0], leak
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **parameters) -> DataFrame:

@@ -31,7 +31,7 @@ from eventide.llm.text_arrays import Rolling, mix, pieces, word_hashes, words
 from eventide.plans.tables import table
 
 WINDOW = 50
-ROUNDS = 6
+ROUNDS = 3
 _FAR = 1 << 40
 _PAIR, _RUN = np.uint64(0xA24BAED4963EE407), np.uint64(0x9FB21C651E98DF25)
 
@@ -63,13 +63,11 @@ class Symbols:
 
     def join_runs(self) -> Symbols:
         same = np.r_[False, self.name[1:] == self.name[:-1]] & ~self.opens_text
-        if not same.any():
-            return self
         heads = np.flatnonzero(~same)
         length = np.diff(np.r_[heads, len(same)])
         name = np.where(length > 1, mix(self.name[heads] * _RUN + length.astype(np.uint64)), self.name[heads])
-        run = same | np.r_[same[1:], False]
-        return self._joined(heads, name, *self._with_neighbours(run, run))
+        every = np.ones(len(same), bool)  # also a lone symbol is one only beside others
+        return self._joined(heads, name, *self._with_neighbours(every, every))
 
     def join_pairs(self, round_: int) -> Symbols:
         opens = (self.name >> np.uint64(7 + round_)) & np.uint64(1) == 1
@@ -184,16 +182,16 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     return owned.where("repeats").select("doc_id", "start", "n").unionAll(more)
 
 
-def _kept_text(window: int, columns):
-    """Removes the words under the windows listed in ``spans``. ``columns``
-    makes the output arrays from ids, word counts, removed counts and kept words joined by a space."""
+def _kept_text(window: int, output):
+    """Removes the words under the windows listed in ``repeated_spans``. ``output``
+    makes the result from the input batch and (words, removed words, kept words joined by a space) of each row."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for low in range(0, whole.num_rows, 500):
                 batch = whole.slice(low, 500)
                 rows = []
-                for text, spans in zip(batch.column("text"), batch.column("spans")):
+                for text, spans in zip(batch.column("text"), batch.column("repeated_spans")):
                     found = (text.as_py() or "").encode().split()
                     kept = found
                     if spans.is_valid:
@@ -202,13 +200,13 @@ def _kept_text(window: int, columns):
                         np.add.at(change, begin, 1), np.add.at(change, begin + n + window - 1, -1)
                         kept = [found[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0).tolist()]
                     rows.append((len(found), len(found) - len(kept), b" ".join(kept)))
-                yield pa.RecordBatch.from_arrays(*columns(batch, rows))
+                yield output(batch, rows)
 
     return run
 
 
 def _with_spans(docs: DataFrame, window: int) -> DataFrame:
-    spans = repeated_spans(docs, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
+    spans = repeated_spans(docs, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("repeated_spans"))
     return docs.join(spans, "doc_id", "left")
 
 
@@ -219,25 +217,26 @@ def removal_digests(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     id. Texts shorter than a window lose nothing; null counts as empty.
     """
 
-    def columns(batch: pa.RecordBatch, rows: list) -> tuple[list, list[str]]:
+    def output(batch: pa.RecordBatch, rows: list) -> pa.RecordBatch:
         digests = [hashlib.sha256(kept).hexdigest() for _, _, kept in rows]
-        return [batch.column("doc_id").cast(pa.int64()), pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()), pa.array(digests)], ["doc_id", "n_words", "n_removed", "kept_sha256"]
+        counts = [pa.array([r[k] for r in rows], pa.int64()) for k in (0, 1)]
+        return pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), *counts, pa.array(digests, pa.string())], ["doc_id", "n_words", "n_removed", "kept_sha256"])
 
-    return _with_spans(docs.select("doc_id", "text"), window).mapInArrow(_kept_text(window, columns), "doc_id long, n_words long, n_removed long, kept_sha256 string")
+    return _with_spans(docs.select("doc_id", "text"), window).mapInArrow(_kept_text(window, output), "doc_id long, n_words long, n_removed long, kept_sha256 string")
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``, all columns kept.
     Only texts that lose words change, then to the kept words joined by a space; texts that lose all their words go."""
 
-    def columns(batch: pa.RecordBatch, rows: list) -> tuple[list, list[str]]:
-        return [batch.column("doc_id").cast(pa.int64()), pa.array([kept.decode() for _, _, kept in rows], pa.string())], ["doc_id", "kept_text"]
+    names = docs.columns
 
-    cut = repeated_spans(docs, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
-    kept = docs.select("doc_id", "text").join(cut, "doc_id").mapInArrow(_kept_text(window, columns), "doc_id long, kept_text string")
-    kept = kept.select(F.col("doc_id").alias("kept_id"), "kept_text")
-    joined = docs.join(kept, docs.doc_id == kept.kept_id, "left").where("kept_id is null or kept_text != ''")
-    return joined.select(*[F.coalesce("kept_text", docs.text).alias("text") if c == "text" else docs[c] for c in docs.columns])
+    def output(batch: pa.RecordBatch, rows: list) -> pa.RecordBatch:
+        texts = [kept.decode() if removed else text.as_py() for text, (_, removed, kept) in zip(batch.column("text"), rows)]
+        columns = {name: batch.column(name) for name in names} | {"text": pa.array(texts, batch.column("text").type)}
+        return pa.RecordBatch.from_arrays(list(columns.values()), names).filter(pa.array([n == 0 or removed < n for n, removed, _ in rows], pa.bool_()))
+
+    return _with_spans(docs, window).select(*names, "repeated_spans").mapInArrow(_kept_text(window, output), docs.schema)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

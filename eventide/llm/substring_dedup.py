@@ -9,7 +9,7 @@ words that decide it. Equal passages therefore hold equal symbols inside,
 except near their ends.
 
 Every window of ``window`` words is filed under its highest symbol that
-depends on nothing outside of it. Equal windows are filed under equal names,
+depends on nothing outside of it, named together with the CONTEXT words round its start. Equal windows are filed under equal names,
 so only windows under names that several places share need comparing:
 
 1. neighbouring windows under one symbol form a block; blocks of equal words
@@ -24,6 +24,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,7 @@ from eventide.plans.tables import table
 
 WINDOW = 50
 ROUNDS = 3
+CONTEXT = 4, 8
 _FAR = 1 << 40
 _PAIR, _RUN = np.uint64(0xA24BAED4963EE407), np.uint64(0x9FB21C651E98DF25)
 
@@ -85,22 +87,24 @@ def filed_windows(hashes: np.ndarray, first: np.ndarray, window: int, rounds: in
     word, the name it is filed under, and where that symbol starts."""
     count = np.maximum(np.diff(first) - window + 1, 0)
     at = np.repeat(first[:-1] - np.cumsum(count) + count, count) + np.arange(count.sum())
+    before, after = CONTEXT if window >= 2 * sum(CONTEXT) else (0, 1)
     levels = [Symbols.words(hashes, first)]
     for k in range(rounds):
         levels.append(levels[-1].join_runs().join_pairs(k))
     name, place, open_ = np.zeros(len(at), np.uint64), np.zeros(len(at), np.int64), np.arange(len(at))
     for level in reversed(levels):
         # deciding ranges are in order, so the symbols inside a window are neighbours
-        low, high = np.maximum.accumulate(level.low), np.minimum.accumulate(level.high[::-1])[::-1]
+        low = np.maximum.accumulate(np.minimum(level.low, level.start - before))
+        high = np.minimum.accumulate(np.maximum(level.high, level.start + after)[::-1])[::-1]
         a, b = np.searchsorted(low, at[open_], "left"), np.searchsorted(high, at[open_] + window, "right")
         held = b > a
         if held.any():
             chosen = _least_in_ranges(level.name, a[held], b[held])
-            name[open_[held]], place[open_[held]] = level.name[chosen] ^ np.uint64(0), level.start[chosen]
+            name[open_[held]], place[open_[held]] = level.name[chosen], level.start[chosen]
             open_ = open_[~held]
         if not len(open_):
             break
-    return at, name, place
+    return at, mix(name + Rolling(hashes, 3).ranges(place - before, place + after)), place
 
 
 def _least_in_ranges(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -137,8 +141,11 @@ def _blocks(window: int):
                 begin = at[heads]
                 text = np.searchsorted(first, begin, "right") - 1
                 content = [Rolling(hashes, seed).ranges(begin, begin + n + window - 1).view(np.int64) for seed in (1, 2)]
-                columns = [ids[low:high][text], name[heads].view(np.int64), *content, (begin - first[text]).astype(np.int32), n.astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "name", "c1", "c2", "start", "n"])
+                # in a long run of one word every window is the same: neighbours of equal content become one row
+                alike = np.flatnonzero(np.r_[True, (content[0][1:] != content[0][:-1]) | (content[1][1:] != content[1][:-1]) | (n[1:] != 1) | (n[:-1] != 1) | (begin[1:] != begin[:-1] + 1)])
+                n = np.add.reduceat(n, alike)
+                columns = [ids[low:high][text], name[heads].view(np.int64), *content, (begin - first[text]).astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([*(pa.array(c[alike]) for c in columns), pa.array(n.astype(np.int32))], ["doc_id", "name", "c1", "c2", "start", "n"])
 
     return run
 
@@ -153,8 +160,10 @@ def _single_windows(window: int):
                 starts, ends, first = words(data, offsets)
                 hashes = word_hashes(data, starts, ends)
                 mine = listed[low:high]
+                if mine.null_count == len(mine):
+                    continue
                 spans = mine.flatten()
-                text = np.repeat(np.arange(high - low), mine.value_lengths().to_numpy())
+                text = np.repeat(np.arange(high - low), pc.fill_null(mine.value_lengths(), 0).to_numpy())
                 begin, n = spans.field("start").to_numpy().astype(np.int64), spans.field("n").to_numpy().astype(np.int64)
                 at = np.repeat(begin - np.cumsum(n) + n, n) + np.arange(n.sum())
                 text = np.repeat(text, n)
@@ -167,16 +176,16 @@ def _single_windows(window: int):
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """(doc_id, start, n): runs of n windows from word ``start`` on that also
-    occur in a document with a smaller id."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    blocks = texts.mapInArrow(_blocks(window), "doc_id long, name long, c1 long, c2 long, start int, n int").checkpoint()
+    occur in a document with a smaller id. docs: doc_id, text, and any other columns."""
+    blocks = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_blocks(window), "doc_id long, name long, c1 long, c2 long, start int, n int")
     # names that more than one place has; a group of copies is one row a task before the shuffle
     shared = blocks.groupBy("name").agg(F.count("*").alias("places"), (F.min("c1") != F.max("c1")).alias("differ")).where("places > 1").select("name", "differ")
-    known = blocks.join(shared, "name")
+    known = blocks.join(shared, "name").checkpoint()
     owners = known.groupBy("c1", "c2").agg(F.min("doc_id").alias("owner"))
-    owned = known.join(owners, ["c1", "c2"]).where("doc_id > owner or differ").select("doc_id", "start", "n", (F.col("doc_id") > F.col("owner")).alias("repeats")).checkpoint()
+    owned = known.join(owners, ["c1", "c2"]).where("doc_id > owner or differ").select("doc_id", "start", "n", (F.col("doc_id") > F.col("owner")).alias("repeats"))
     open_blocks = owned.where("not repeats").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("blocks"))
-    single = texts.join(open_blocks, "doc_id").mapInArrow(_single_windows(window), "doc_id long, h1 long, h2 long, start int").checkpoint()
+    # a left join, as the texts meet their spans later: Spark then shuffles the texts once for both
+    single = docs.join(open_blocks, "doc_id", "left").select("doc_id", "text", "blocks").mapInArrow(_single_windows(window), "doc_id long, h1 long, h2 long, start int")
     first = single.groupBy("h1", "h2").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last").drop("last")
     more = single.join(first, ["h1", "h2"]).where("doc_id > owner").select("doc_id", "start", F.lit(1).alias("n"))
     return owned.where("repeats").select("doc_id", "start", "n").unionAll(more)

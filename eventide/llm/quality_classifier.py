@@ -62,7 +62,7 @@ def _probability(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x @ weights[:-1].astype(x.dtype) + weights[-1], -30, 30)))
 
 
-def _fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None, steps: int = 300, rate: float = 0.05, decay: float = 0.03) -> np.ndarray:
+def _fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None, steps: int = 300, rate: float = 0.05, decay: float = 0.01) -> np.ndarray:
     """Logistic weights by Adam. prior None: plain positive against unlabelled."""
     weights = np.zeros(positive.shape[1] + 1)
     m, v = weights.copy(), weights.copy()
@@ -84,24 +84,28 @@ def _fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None, step
 
 def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     """Share of positives among the unlabelled, from scores that tell the two
-    sets apart: where only positives score, the ratio of the sets' shares is that of positives."""
+    sets apart: where only positives score, the ratio of the sets' shares is that
+    of positives. Bad text among them raises it, so it is taken 5 % lower."""
     cuts = np.quantile(positive, np.linspace(0.05, 0.5, 19))
-    return float(np.clip(np.median([(unlabelled >= c).mean() / (positive >= c).mean() for c in cuts]), 0.05, 0.98))
+    return float(np.clip(0.95 * np.median([(unlabelled >= c).mean() / (positive >= c).mean() for c in cuts]), 0.05, 0.98))
 
 
 class QualityModel:
     """Weights and scaling; ``prior`` is the estimated share of positives."""
 
     def __init__(self, positive: np.ndarray, unlabelled: np.ndarray):
-        """Rows of ``features``. Without positives or unlabelled rows every text scores one half."""
+        """Rows of ``features``. With fewer than two of either every text scores one half."""
         self.weights, self.prior = None, 0.5
-        if not len(positive) or not len(unlabelled):
+        if len(positive) < 2 or len(unlabelled) < 2:
             return
         both = np.vstack([positive, unlabelled])
         self.mean, self.scale = both.mean(axis=0), both.std(axis=0) + 1e-3
         p, u = self._scaled(positive), self._scaled(unlabelled)
-        contrast = _fit(p, u, None)
-        self.prior = estimate_prior(_probability(p, contrast), _probability(u, contrast))
+        halves = []
+        for h in (0, 1):  # scores of rows that the contrast has not seen
+            contrast = _fit(p[h::2], u[h::2], None, decay=0.03)
+            halves.append(estimate_prior(_probability(p[1 - h :: 2], contrast), _probability(u[1 - h :: 2], contrast)))
+        self.prior = float(np.mean(halves))
         self.weights = _fit(p, u, self.prior)
 
     def _scaled(self, x: np.ndarray) -> np.ndarray:

@@ -87,6 +87,8 @@ def filed_windows(hashes: np.ndarray, first: np.ndarray, window: int, rounds: in
     word, the name it is filed under, and where that symbol starts."""
     count = np.maximum(np.diff(first) - window + 1, 0)
     at = np.repeat(first[:-1] - np.cumsum(count) + count, count) + np.arange(count.sum())
+    if not len(at):
+        return at, np.zeros(0, np.uint64), at
     before, after = CONTEXT if window >= 2 * sum(CONTEXT) else (0, 1)
     levels = [Symbols.words(hashes, first)]
     for k in range(rounds):

@@ -144,6 +144,7 @@ def _sorted_buckets(length: int):
 def _block_bytes(length: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(batch.column("blocks").is_valid())
             for doc_id, text, listed in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("blocks").to_pylist()):
                 data = text.as_py().encode()
                 rows = [(b["name"], doc_id, b["start"], b["n"], data[b["start"] : b["start"] + b["n"] + length - 1]) for b in listed]
@@ -155,15 +156,15 @@ def _block_bytes(length: int):
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, start, n): runs of n strings of ``length`` bytes from byte ``start`` on that also start elsewhere."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    blocks = texts.mapInArrow(_blocks(length), "doc_id long, name long, c1 long, c2 long, start long, n int").checkpoint()
+    blocks = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_blocks(length), "doc_id long, name long, c1 long, c2 long, start long, n int")
     shared = blocks.groupBy("name").agg(F.count("*").alias("places"), (F.min("c1") != F.max("c1")).alias("differ")).where("places > 1").select("name", "differ")
-    known = blocks.join(shared, "name")
+    known = blocks.join(shared, "name").checkpoint()
     owners = known.groupBy("c1", "c2").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("first"))
     first = (F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.start") == F.col("start"))
-    found = known.join(owners, ["c1", "c2"]).select("doc_id", "start", "n", "name", (F.col("copies") > 1).alias("repeats"), (F.col("differ") & first).alias("open")).where("repeats or open").checkpoint()
+    found = known.join(owners, ["c1", "c2"]).select("doc_id", "start", "n", "name", (F.col("copies") > 1).alias("repeats"), (F.col("differ") & first).alias("open")).where("repeats or open")
     open_blocks = found.where("open").groupBy("doc_id").agg(F.collect_list(F.struct("name", "start", "n")).alias("blocks"))
-    buckets = texts.join(open_blocks, "doc_id").mapInArrow(_block_bytes(length), "name long, doc_id long, start long, n int, bytes binary")
+    # a left join, as the texts meet their spans later: Spark then shuffles the texts once for both
+    buckets = docs.join(open_blocks, "doc_id", "left").select("doc_id", "text", "blocks").mapInArrow(_block_bytes(length), "name long, doc_id long, start long, n int, bytes binary")
     more = buckets.repartition("name").sortWithinPartitions("name").mapInArrow(_sorted_buckets(length), "doc_id long, start long")
     # a string that repeats one of a block of which only the first copy was sorted lies in that block's other copies too
     return found.where("repeats").select("doc_id", "start", "n").unionAll(more.select("doc_id", "start", F.lit(1).alias("n")))

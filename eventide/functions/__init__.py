@@ -5,7 +5,6 @@ work stays inside whole-stage code generation.
 """
 
 from eventide.functions.event_time import (
-    ISO_SECONDS_FORMAT,
     TIMESTAMP_PATTERN,
     date_parts,
     event_date,
@@ -25,7 +24,6 @@ from eventide.functions.keys import (
 __all__ = [
     "KEY_NAMES",
     "entity_key",
-    "ISO_SECONDS_FORMAT",
     "TIMESTAMP_PATTERN",
     "date_parts",
     "domain_from_type",

@@ -10,15 +10,14 @@ dating.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted shape of an event time: ISO date and time to the second, an
 # optional fraction, and an optional ignored zone suffix ('Z' or '+hh:mm').
-TIMESTAMP_PATTERN = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?)(Z|[+]\d{2}:\d{2})?$"
-
-# ISO text with whole seconds, as events are sent.
-ISO_SECONDS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
+TIMESTAMP_PATTERN = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?)(Z|[+]\d{2}:\d{2})?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -33,7 +32,13 @@ def event_time(ts: str | Column = "timestamp") -> Column:
 
 def iso_timestamp(ts: str | Column = "timestamp") -> Column:
     """Event time as ISO text with whole seconds (fraction truncated)."""
-    return F.date_format(event_time(ts), ISO_SECONDS_FORMAT)
+    return F.when(event_time(ts).isNotNull(), F.substring(_col(ts), 1, 19))
+
+
+def local_time(moment: datetime | str) -> Column:
+    """A local date-time as ``timestamp_ntz``. A plain literal would be shifted
+    when the machine's and the session's time zones differ."""
+    return F.lit(str(moment)).cast("timestamp_ntz")
 
 
 def event_date(ts: str | Column = "timestamp") -> Column:

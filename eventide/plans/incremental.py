@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.event_time import local_time
 from eventide.operators.merge import upsert
 from eventide.sources.parquet_table import path_exists
 
@@ -26,7 +27,7 @@ def committed_files(spark: SparkSession, commit_log: str) -> DataFrame:
 
 def pending_files(spark: SparkSession, listing: DataFrame, commit_log: str, cutoff) -> DataFrame:
     """JSON-array files landed at or before ``cutoff`` and not committed."""
-    candidates = listing.where((F.col("file_format") == "json_array") & (F.col("landed_at") <= F.lit(cutoff)))
+    candidates = listing.where((F.col("file_format") == "json_array") & (F.col("landed_at") <= local_time(cutoff)))
     return candidates.join(committed_files(spark, commit_log).select("file_name"), "file_name", "left_anti").select(
         "file_name", "landed_at"
     )

@@ -27,6 +27,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set; on a cluster it must name a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="eventide-checkpoint-")
     sc.setCheckpointDir(configured)
     return configured.rstrip("/")

@@ -1,3 +1,2 @@
 """Reading and writing events: landed JSON-array files, JSON Lines with a
-quarantine for bad lines, the partitioned Parquet table, and reproducible
-synthetic events."""
+quarantine for bad lines, and the partitioned Parquet table."""

@@ -29,7 +29,7 @@ from eventide.llm.text_arrays import BYTE_VALUES, Rolling, pieces
 from eventide.plans.tables import table
 
 LENGTH = 400
-GRAM = 16
+GRAM = 48
 PERIOD, COVER = 7, (0, 1, 3)
 SORTED_BYTES = 2 << 20
 

@@ -117,11 +117,11 @@ def write_partitioned(
     """Write ``df`` as Parquet under ``by``'s folders (``domain=x/year=2024/
     month=9/day=10``, numbers not zero-padded), one file per folder unless
     ``cluster`` is off or a folder exceeds ``max_rows_per_file`` rows."""
+    if cluster:
+        df = cluster_for_write(df, by, max_rows_per_file)
     for c in by:  # a folder name cannot tell empty text from null
         if isinstance(df.schema[c].dataType, T.StringType):
             df = df.withColumn(c, F.when(F.col(c) == "", F.raise_error(F.lit(f"cannot partition by empty text in {c}"))).otherwise(F.col(c)))
-    if cluster:
-        df = cluster_for_write(df, by, max_rows_per_file)
     (
         df.write.mode(mode)
         .option("maxRecordsPerFile", max_rows_per_file)

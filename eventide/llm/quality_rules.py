@@ -29,42 +29,54 @@ def with_value(value: Column, then: Callable[[Column], Column]) -> Column:
 
 def text_words(text: Column) -> Column:
     """Runs of characters other than space and U+0009 to U+000D; none for null."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), SEPARATORS), lambda w: w != "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), SEPARATORS), "")
 
 
-def ngram_buckets(words: Column, buckets: int = BUCKETS) -> Column:
-    """Bucket of every word and of every pair of neighbours."""
-    at = F.when(F.size(words) > 0, F.sequence(F.lit(0), F.size(words) - 1)).otherwise(F.array().cast("array<int>"))
-    single = F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(buckets)).cast("int"))
-    pairs = F.transform(F.slice(at, 2, F.greatest(F.size(at) - 1, F.lit(0))), lambda i: F.pmod(F.xxhash64(F.get(words, i - 1), F.get(words, i)), F.lit(buckets)).cast("int"))
-    return F.concat(single, pairs)
+def word_hashes(words: Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def repeated_window_words(words: Column, size: int = 3) -> Column:
-    """Words that lie in a window of ``size`` words found twice or more in the text."""
-    n = F.size(words)
-    windows = F.when(n < size, F.array().cast("array<bigint>")).otherwise(
-        F.transform(F.sequence(F.lit(0), F.greatest(n - size, F.lit(0))), lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(size)]))
-    )
-    count_in_order = lambda starts: F.aggregate(
-        starts, F.struct(F.lit(0).alias("words"), F.lit(-size).alias("last")), lambda s, i: F.struct((s.words + F.least(F.lit(size), i - s["last"])).alias("words"), i.alias("last"))
-    ).words
-    equal = lambda ordered, a, b: F.coalesce(F.get(ordered, a).h == F.get(ordered, b).h, F.lit(False))
-    found = lambda ordered: F.filter(ordered, lambda x, k: equal(ordered, k - 1, k) | equal(ordered, k, k + 1))
-    repeats = lambda hashes: with_value(F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i")))), lambda ordered: count_in_order(F.array_sort(F.transform(found(ordered), lambda x: x.i))))
-    return with_value(windows, lambda hashes: F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(repeats(hashes))).cast("long")
+def from_place(values: Column, place: int) -> Column:
+    """The array from its ``place``-th value on, counted from 1."""
+    return F.slice(values, place, F.greatest(F.size(values) - place + 1, F.lit(0)))
+
+
+def ngram_buckets(hashes: Column, buckets: int = BUCKETS) -> Column:
+    """Bucket of every word and of every pair of neighbours, given the words' hashes."""
+    bucket = lambda h: F.pmod(h, F.lit(buckets)).cast("int")
+    pairs = F.transform(from_place(hashes, 2), lambda h, i: bucket(F.xxhash64(F.get(hashes, i), h)))
+    return F.concat(F.transform(hashes, bucket), pairs)
+
+
+def repeated_window_words(hashes: Column) -> Column:
+    """Words that lie in a window of three words found twice or more in the text, given the words' hashes.
+
+    Each window becomes one number, its hash above its place, so that sorting
+    plain numbers brings equal windows together.
+    """
+    def counted(size: Column) -> Column:  # a power of two above every place
+        places = size - 1
+        windows = F.transform(from_place(hashes, 3), lambda h, i: F.xxhash64(F.get(hashes, i), F.get(hashes, i + 1), h).bitwiseAND(-size).bitwiseOR(i.cast("long")))
+        equal = lambda x, y: x.bitwiseXOR(y).between(F.lit(0), places)
+        repeated = lambda ordered: F.filter(ordered, lambda x, k: equal(x, F.get(ordered, k + 1)) | equal(x, F.get(ordered, k - 1)))
+        starts = F.transform(with_value(F.sort_array(windows), repeated), lambda x: x.bitwiseAND(places))
+        return with_value(starts, covered)
+
+    covered = lambda at: F.size(F.array_union(F.array_union(at, F.transform(at, lambda i: i + 1)), F.transform(at, lambda i: i + 2)))
+    size = F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(F.size(hashes))))
+    return with_value(size, counted).cast("long")
 
 
-def base_counts(text: Column, words: Column) -> dict[str, Column]:
+def base_counts(text: Column, words: Column, hashes: Column) -> dict[str, Column]:
     """Counts that the rules read; see ``judge``."""
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     return {
         "n_words": F.size(words).cast("long"),
-        "word_chars": F.length(F.regexp_replace(text, SEPARATORS, "")).cast("long"),
+        "word_chars": F.length(F.array_join(words, "")).cast("long"),
         "n_symbols": F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long"),
         "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
-        "n_repeat_words": repeated_window_words(words),
+        "n_repeat_words": repeated_window_words(hashes),
     }
 
 
@@ -76,7 +88,7 @@ def ngram_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) ->
     bucket and task. The row's size depends on ``buckets`` alone.
     """
     marked = docs.select("doc_id", "text").join(trusted.select("doc_id", F.lit(1).alias("target")).distinct(), "doc_id", "left")
-    grams = marked.select("target", F.explode(with_value(text_words(F.col("text")), lambda words: ngram_buckets(words, buckets))).alias("bucket"))
+    grams = marked.select("target", F.explode(with_value(word_hashes(text_words(F.col("text"))), lambda hashes: ngram_buckets(hashes, buckets))).alias("bucket"))
     counts = grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("target").alias("target"))
     every = docs.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left").na.fill(0, ["raw", "target"])
     whole = every.agg(F.array_sort(F.collect_list(F.struct("bucket", "raw", "target"))).alias("c"), F.sum("raw").alias("n_raw"), F.sum("target").alias("n_target"))
@@ -94,11 +106,11 @@ def judge(docs: DataFrame, trusted: DataFrame, min_score: float = MIN_SCORE, buc
     document all ratios follow from smoothing alone.
     """
     with_ratios = docs.select("doc_id", "text", ngram_ratios(docs, trusted, buckets).scalar().alias("ratios"))
-    columns = lambda words: F.struct(
-        *[c.alias(k) for k, c in base_counts(F.col("text"), words).items()],
-        (F.aggregate(ngram_buckets(words, buckets), F.lit(0.0), lambda s, b: s + F.get(F.col("ratios"), b)) / F.greatest(2 * F.size(words) - 1, F.lit(1))).alias("score"),
+    columns = lambda words, hashes: F.struct(
+        *[c.alias(k) for k, c in base_counts(F.col("text"), words, hashes).items()],
+        (F.aggregate(ngram_buckets(hashes, buckets), F.lit(0.0), lambda s, b: s + F.get(F.col("ratios"), b)) / F.greatest(2 * F.size(words) - 1, F.lit(1))).alias("score"),
     )
-    found = with_value(text_words(F.col("text")), columns)
+    found = with_value(text_words(F.col("text")), lambda words: with_value(word_hashes(words), lambda hashes: columns(words, hashes)))
     counted = with_ratios.select("doc_id", F.explode(F.array(found)).alias("found")).select("doc_id", "found.*")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return counted.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("score") >= min_score))

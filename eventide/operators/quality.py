@@ -42,11 +42,6 @@ def raise_on_failure(results: DataFrame) -> DataFrame:
     return results
 
 
-def has_rows(df: DataFrame) -> bool:
-    """True when ``df`` has at least one row; reads at most one row."""
-    return not df.isEmpty()
-
-
 def missing_columns(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> list[str]:
     """Required top-level column names that ``df`` lacks (schema only)."""
     present = set(df.columns)

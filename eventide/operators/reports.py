@@ -12,16 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def row_count(df: DataFrame, name: str = "rows") -> DataFrame:
-    """One row with the number of rows of ``df``."""
-    return df.agg(F.count(F.lit(1)).alias(name))
-
-
-def count_by(df: DataFrame, by: Sequence[str | Column], name: str = "count") -> DataFrame:
-    """Rows per group; nulls form a group of their own."""
-    return df.groupBy(*by).agg(F.count(F.lit(1)).alias(name))
-
-
 def total_by(
     df: DataFrame,
     by: str | Column = "currency",

@@ -37,11 +37,3 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint folder for one run."""
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
-
-
-def tune(spark: SparkSession) -> SparkSession:
-    """Enable adaptive execution features the plans are designed around."""
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    return spark

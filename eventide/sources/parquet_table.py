@@ -9,7 +9,6 @@ exactly the folders named, leaving every other folder untouched.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -195,7 +194,3 @@ def folder_files(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*PARTITION_COLUMNS, F.col("_metadata.file_path").alias("_f")).groupBy(*PARTITION_COLUMNS).agg(
         F.count_distinct("_f").alias("files")
     )
-
-
-def expected_files(rows: int, max_rows_per_file: int) -> int:
-    return max(1, math.ceil(rows / max_rows_per_file))

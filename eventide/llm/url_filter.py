@@ -38,6 +38,10 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)\A.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def suffix_of(host: Column) -> Column:
+    return F.substring_index(host, ".", -2)
+
+
 def rule_for(host: Column, path: Column, rules: list[tuple[str, str, str]] = RULES) -> Column:
     """(rule, verdict) of the longest rule whose host is the URL's or a parent
     of it and whose path starts the URL's; null if none does."""
@@ -60,7 +64,7 @@ def lexical_features(urls: DataFrame) -> DataFrame:
     query = F.regexp_extract(url, r"(?s)\?([^#]*)", 1)
     return urls.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))}).withColumns(
         {
-            "suffix": F.substring_index("host", ".", -2),
+            "suffix": suffix_of(host),
             "url_length": F.length(url).cast("double"),
             "host_length": F.length(host).cast("double"),
             "path_length": F.length(path).cast("double"),
@@ -85,17 +89,22 @@ class UrlModel:
     """Boosted trees with the suffix statistics they were trained on."""
 
     def __init__(self, labelled: DataFrame, max_labelled: int = MAX_LABELLED, trees: int = 12, depth: int = 4):
-        """labelled: url, label (1 bad, 0 good). At most ``max_labelled`` rows
-        of each label are used, those with the lowest hash of their url. With one label or none, every URL gets probability 0."""
-        known = lexical_features(labelled.where("label is not null").select("url", F.col("label").cast("double").alias("label")).distinct())
-        sample = reduce(DataFrame.unionAll, [known.where(F.col("label") == k).orderBy(F.xxhash64("url")).limit(max_labelled) for k in (0, 1)]).checkpoint()
-        total = sample.count()
-        self.suffixes = sample.groupBy("suffix").agg((F.count("*") / F.lit(float(max(total, 1)))).alias("suffix_share"), ((F.sum("label") + 1) / (F.count("*") + 2)).alias("suffix_bad"))
+        """labelled: url, label (1 bad, 0 good). Suffix statistics count every
+        labelled URL. The trees are fitted on at most ``max_labelled`` rows of
+        each label, those with the lowest hash of their url, weighted so that
+        each label keeps its share of all rows. With one label or none, every URL gets probability 0."""
+        known = labelled.where("label is not null").select("url", F.col("label").cast("double").alias("label"), suffix_of(host_of(F.col("url"))).alias("suffix")).distinct().checkpoint()
+        times = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+        total = sum(times.values())
+        self.suffixes = known.groupBy("suffix").agg((F.count("*") / F.lit(float(max(total, 1)))).alias("suffix_share"), ((F.sum("label") + 1) / (F.count("*") + 2)).alias("suffix_bad")).checkpoint()
         self.stages: PipelineModel | None = None
-        if sample.select("label").distinct().count() == 2:
+        if len(times) == 2:
+            used = {k: min(n, max_labelled) for k, n in times.items()}
+            weight = {k: times[k] / used[k] * sum(used.values()) / total for k in times}
+            sample = reduce(DataFrame.unionAll, [known.where(F.col("label") == k).orderBy(F.xxhash64("url")).limit(max_labelled).withColumn("weight", F.lit(weight[k])) for k in sorted(times)])
             assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-            rows = assembler.transform(with_suffix_statistics(sample, self.suffixes)).select("features", "label")
-            self.stages = PipelineModel([assembler, GBTClassifier(maxIter=trees, maxDepth=depth, seed=5, stepSize=0.3).fit(rows)])
+            rows = assembler.transform(with_suffix_statistics(lexical_features(sample), self.suffixes)).select("features", "label", "weight").checkpoint()
+            self.stages = PipelineModel([assembler, GBTClassifier(maxIter=trees, maxDepth=depth, seed=5, stepSize=0.3, weightCol="weight").fit(rows)])
 
     def bad_probability(self, urls: DataFrame) -> DataFrame:
         """``urls`` with host, path and ``bad``, the probability that the URL is a bad one."""

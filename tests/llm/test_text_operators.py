@@ -71,6 +71,17 @@ def test_main_text_without_menus_comments_and_scripts(spark):
     assert [tuple(g) for g in sorted(got)] == [(1, "u", text, len(text)), (2, None, "", 0), (3, "u", "", 0), (4, "u", "", 0)]
 
 
+def test_trees_see_the_true_share_of_bad_urls(spark):
+    """Nothing but the label tells the bad tenth of these made-up URLs apart; the other suffix is rare."""
+    urls = [(f"http://h{i:04}.shop.example/{i:04}", int(i % 10 == 0)) for i in range(2000)] + [(f"http://h{i}.rare.test/", 0) for i in range(3)]
+    labelled = spark.createDataFrame(urls, "url string, label int")
+    model = url_filter.UrlModel(labelled, max_labelled=100, trees=3, depth=2)
+    got = {r.suffix: (r.suffix_share, r.suffix_bad) for r in model.suffixes.collect()}
+    assert got == {"shop.example": (2000 / 2003, 201 / 2002), "rare.test": (3 / 2003, 1 / 5)}
+    blocked = model.bad_probability(labelled).where("bad >= 0.5").count()
+    assert blocked < 20
+
+
 def test_url_rules_come_before_the_trees(spark):
     good = [(f"https://www.site{i}.example.com/en/{i}?page={i}", 0) for i in range(80)]
     bad = [(f"http://best-cheap-{i}-pills.example.com/{i}", 1) for i in range(80)]

@@ -30,17 +30,43 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"'
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 NO_TEXT = set("script style template noscript svg iframe object textarea select button".split())
+#: of these, the ones whose content is markup: without an end tag they don't take in the rest of the page
+MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<(script|style|textarea|iframe)\b.*?(?:</\1\b[^>]*>|\Z)|<(/?)(noscript|svg|object|select|button)(?=[\s/>])((?>[^>"']|"[^"]*"|'[^']*')*+)>""",
+    re.DOTALL | re.IGNORECASE,
+)
+MARKUP_NAMES = set("noscript svg object select button".split())
+UNQUOTED_END = re.compile(r"""=\s*[^\s"']+\Z""")
 #: an opening tag ends an open element of these kinds
 ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 PATH_SIZE, WORD_SIZE, HIDDEN = 256, 32, 12
 
 
+def closed_elements(html: str) -> dict[int, int]:
+    """Where each element of MARKUP_NAMES ends, by the end of its opening tag.
+    Elements without an end tag are missing; a self-closing svg ends with its tag."""
+    ends, opened = {}, {name: [] for name in MARKUP_NAMES}
+    for tag in MARKUP.finditer(html):
+        if not tag[3]:
+            continue
+        name = tag[3].lower()
+        if not tag[2]:
+            if name == "svg" and tag[4].endswith("/") and not UNQUOTED_END.search(tag[4]):  # in <svg class=a/> the slash belongs to the value
+                ends[tag.end()] = tag.end()
+            else:
+                opened[name].append(tag.end())
+        elif opened[name]:
+            ends[opened[name].pop()] = tag.end()
+    return ends
+
+
 def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     """(path, text) of each block with text, in page order; character
     references decoded, white space inside a block made one space."""
     found, parts, stack = [], [], []  # stack: (tag, tokens)
     at = 0
+    ends: dict[int, int] | None = None
 
     def close() -> None:
         text = " ".join("".join(parts).split())
@@ -70,8 +96,12 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
         elif name in NO_TEXT:
             if name not in INLINE:
                 close()
-            end = re.compile(rf"</{name}\b[^>]*>", re.IGNORECASE).search(html, at)
-            at = end.end() if end else len(html)
+            if name in MARKUP_NAMES:
+                ends = closed_elements(html) if ends is None else ends
+                at = ends.get(at, at)
+            else:
+                end = re.compile(rf"</{name}\b[^>]*>", re.IGNORECASE).search(html, at)
+                at = end.end() if end else len(html)
         elif name not in VOID:
             if name not in INLINE:
                 close()

@@ -71,6 +71,15 @@ def test_main_text_without_menus_comments_and_scripts(spark):
     assert [tuple(g) for g in sorted(got)] == [(1, "u", text, len(text)), (2, None, "", 0), (3, "u", "", 0), (4, "u", "", 0)]
 
 
+@pytest.mark.parametrize("tag", ['<svg class="i"/>', "<svg/>", "<svg class=i>", "<button>", "<select name='a'>", "<object data=x>", "<noscript>"])
+def test_elements_without_an_end_tag_leave_the_rest_of_the_page(tag):
+    name = tag.strip("<>/").split()[0]
+    later = f"<{name}><b>no</b><{name}></{name}>no</{name}>" if name in ("svg", "object") else f"<{name}>no</{name}>"
+    for rest in ("", later, f"<script>'</{name}>'</script><!-- </{name}> -->"):
+        found = html_text.blocks(f"<body>{tag}<article><p>One<p>Two</article>{rest}<p>Three</body>")
+        assert [text for _, text in found] == ["One", "Two", "Three"], rest
+
+
 def test_trees_see_the_true_share_of_bad_urls(spark):
     """Nothing but the label tells the bad tenth of these made-up URLs apart; the other suffix is rare."""
     urls = [(f"http://h{i:04}.shop.example/{i:04}", int(i % 10 == 0)) for i in range(2000)] + [(f"http://h{i}.rare.test/", 0) for i in range(3)]

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.row_ids import with_own_ids
 from eventide.llm.text_arrays import BYTE_VALUES, PIECE_BYTES, powers
 from eventide.plans.tables import table
 
@@ -167,7 +168,7 @@ def _search_joined(items: Items, texts: list[tuple[int, bytes]]) -> Iterator[tup
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **parameters) -> DataFrame:
     """The rows of ``docs`` into which no benchmark item leaks, all columns kept."""
-    return docs.join(find_leaks(docs, benchmark, **parameters).select("doc_id").distinct(), "doc_id", "left_anti")
+    return with_own_ids(docs, lambda rows: rows.join(find_leaks(rows, benchmark, **parameters).select("doc_id").distinct(), "doc_id", "left_anti"))
 
 
 def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.row_ids import with_own_ids
 from eventide.llm.text_arrays import pieces, row_values
 from eventide.plans.tables import table
 
@@ -141,7 +142,7 @@ def identify(docs: DataFrame, declared: str | None = "lang", host: str | None =
 
 def keep_identified(docs: DataFrame, **parameters) -> DataFrame:
     """The rows of ``docs`` whose language is identified, all columns kept."""
-    return docs.join(identify(docs, **parameters).where("kept").select("doc_id"), "doc_id", "left_semi")
+    return with_own_ids(docs, lambda rows: rows.join(identify(rows, **parameters).where("kept").select("doc_id"), "doc_id", "left_semi"))
 
 
 def identified_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.row_ids import with_own_ids
 from eventide.llm.text_arrays import Rolling, mix, pieces, word_hashes, words
 from eventide.plans.tables import table
 
@@ -225,7 +226,7 @@ def removal_digests(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """One row per document: doc_id, n_words, n_removed, kept_sha256.
 
     A word goes if a window over it also starts in a document with a smaller
-    id. Texts shorter than a window lose nothing; null counts as empty.
+    id. Documents without an id count as the last ones, and rows with the same id as one after the other. Texts shorter than a window lose nothing; null counts as empty.
     """
 
     def output(batch: pa.RecordBatch, rows: list) -> pa.RecordBatch:
@@ -233,13 +234,17 @@ def removal_digests(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         counts = [pa.array([r[k] for r in rows], pa.int64()) for k in (0, 1)]
         return pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), *counts, pa.array(digests, pa.string())], ["doc_id", "n_words", "n_removed", "kept_sha256"])
 
-    return _with_spans(docs.select("doc_id", "text"), window).mapInArrow(_kept_text(window, output), "doc_id long, n_words long, n_removed long, kept_sha256 string")
+    schema = "doc_id long, n_words long, n_removed long, kept_sha256 string"
+    return with_own_ids(docs.select("doc_id", "text"), lambda rows: _with_spans(rows.select("doc_id", "text"), window).mapInArrow(_kept_text(window, output), schema))
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``, all columns kept.
     Only texts that lose words change, then to the kept words joined by a space; texts that lose all their words go."""
+    return with_own_ids(docs, lambda rows: _without_repeats(rows, window))
 
+
+def _without_repeats(docs: DataFrame, window: int) -> DataFrame:
     names = docs.columns
 
     def output(batch: pa.RecordBatch, rows: list) -> pa.RecordBatch:

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.row_ids import with_own_ids
 from eventide.llm.text_arrays import BYTE_VALUES, Rolling, pieces
 from eventide.plans.tables import table
 
@@ -177,6 +178,10 @@ def removal_digests(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     else, in the same text too; all copies go. Null counts as empty, and
     texts shorter than ``length`` lose nothing.
     """
+    return with_own_ids(docs.select("doc_id", "text"), lambda rows: _digests(rows.select("doc_id", "text"), length))
+
+
+def _digests(docs: DataFrame, length: int) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,7 +201,7 @@ def removal_digests(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), *(pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("repeated_spans"))
-    return docs.select("doc_id", "text").join(spans, "doc_id", "left").mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return docs.join(spans, "doc_id", "left").mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
 def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,21 @@ def test_removes_exactly_the_repeated_byte_strings(spark, seed):
     assert sorted(map(tuple, got)) == sorted(bytes_kept(rows, 400))
 
 
+def test_rows_without_an_id_or_with_a_repeated_one(spark):
+    """The made-up texts as if their ids were known, then with some ids missing and one id on two texts."""
+    rows = made_up_texts(5)
+    last = [i for i, *_ in rows[-12:]]
+    given = {i: None for i in last} | {rows[9][0]: rows[8][0]}
+    hidden = spark.createDataFrame([(given.get(i, i), *rest) for i, *rest in rows], SCHEMA).repartition(1)
+    named = lambda found: sorted(((given.get(i, i), *rest) for i, *rest in found), key=str)
+    copies = sorted(map(tuple, suffix_dedup.removal_digests(hidden).collect()), key=str)
+    assert copies == named(bytes_kept(rows, 400))
+    got = sorted(map(tuple, substring_dedup.removal_digests(hidden).collect()), key=str)
+    assert len(got) == len(rows) and [g for g in got if g[0] is not None] == [e for e in named(words_kept(rows, 50)) if e[0] is not None]
+    kept = substring_dedup.remove_repeats(hidden)
+    assert kept.schema == hidden.schema and kept.where("doc_id is null").count() == sum(g[0] is None and (g[1] == 0 or g[2] < g[1]) for g in got)
+
+
 def test_texts_keep_their_other_columns(spark):
     passage = " ".join(f"p{i}" for i in range(60))
     rows = [(1, "a  b " + passage, "first", 5), (2, f"c {passage} d", "second", 6), (3, passage, "gone", 7), (4, None, None, None)]

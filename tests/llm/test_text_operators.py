@@ -138,6 +138,18 @@ def test_language_follows_the_text_over_a_wrong_declaration(spark):
     assert language_id.identify(docs, declared=None).where("kept").count() == 0
 
 
+def test_documents_without_an_id_are_judged_by_their_own_text(spark):
+    r = random.Random(8)
+    item = prose(r, ENGLISH, 30)
+    rows = [(i, prose(r, ENGLISH, 60), "en", "site") for i in range(20)]
+    rows += [(None, prose(r, ENGLISH, 60), "en", "site"), (None, "12 34", "en", "site"), (None, prose(r, ENGLISH, 9) + " " + item, "en", "site"), (3, item, "en", "site")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")
+    known = language_id.keep_identified(docs)
+    assert known.schema == docs.schema and sorted(map(tuple, known.collect()), key=str) == sorted((x for x in rows if x[1] != "12 34"), key=str)
+    clean = decontamination.drop_contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted(map(tuple, clean.collect()), key=str) == sorted((x for x in rows if item not in x[1]), key=str)
+
+
 def test_classifier_on_held_out_labels(spark, data_root):
     scored = quality_classifier.scored_documents(spark, f"{data_root}/sf0.01")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from eventide.llm.components import connected_components
+from eventide.llm.row_ids import with_own_ids
 from eventide.plans.tables import table
 
 SHINGLE_WORDS = 4
@@ -118,7 +119,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     fingerprints (exact copies, texts without words) count as one from the
     first grouping on, so a group of copies costs one row a table.
     """
-    prints = fingerprints(docs, id_col, text_col, shingle_words).checkpoint()
+    named = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    return with_own_ids(named, lambda rows: _groups(rows, shingle_words, max_bits), ("doc_id", "component_id"))
+
+
+def _groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    prints = fingerprints(docs, shingle_words=shingle_words).checkpoint()
     distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     masks = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(m - (m >> 63 << 64)).alias("mask")) for i, m in enumerate(covering_masks(max_bits))])
     # a group's number is a hash of table and masked bits; two groups under one number only cost comparisons
@@ -132,9 +138,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def keep_one_of_each_group(docs: DataFrame, **parameters) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is the smallest of its group, all columns kept."""
-    groups = near_duplicate_groups(docs, **parameters)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """One row of ``docs`` for each group, all columns kept: the one with the
+    smallest doc_id, and of rows that repeat it only one. Rows without an id stay if nothing else is in their group."""
+    return with_own_ids(docs, lambda rows: rows.join(_groups(rows, **parameters).where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,17 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert near_duplicate_groups(docs.limit(0)).collect() == []
 
 
+def test_one_row_stays_of_rows_that_repeat_or_have_no_id(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(80)) for name in "abcd"]
+    rows = [(5, texts[0]), (5, texts[0]), (7, texts[0]), (5, texts[1]), (None, texts[1]), (None, texts[2]), (None, texts[2]), (9, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    kept = keep_one_of_each_group(docs)
+    assert kept.schema == docs.schema
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(5, texts[0]), (5, texts[1]), (None, texts[2]), (9, texts[3])], key=str)
+    groups = sorted(((g.doc_id, g.component_id) for g in near_duplicate_groups(docs).collect()), key=str)
+    assert groups == sorted([(5, 5), (5, 5), (7, 5), (5, 5), (None, 5), (None, None), (None, None), (9, 9)], key=str)
+
+
 def test_some_mask_hides_any_four_bits():
     masks, r = covering_masks(4), np.random.default_rng(1)
     for _ in range(3000):

@@ -160,6 +160,15 @@ def test_classifier_on_held_out_labels(spark, data_root):
     assert [x.score for x in quality_classifier.score_documents(spark.createDataFrame([(1, None)], "doc_id long, text string"), empty).collect()] == [0.5]
 
 
+def test_pipeline_encodes_repeated_rows_once_and_rows_without_an_id(spark, scratch):
+    r = random.Random(9)
+    rows = [(i or None, prose(r, [w + str(r.randrange(50)) for w in ENGLISH * 9], 70), "en", "site") for i in range(12)]
+    spark.createDataFrame(rows + rows[3:6] * 2, "doc_id long, text string, lang string, source string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, prose(r, GERMAN, 30))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    got = [x.doc_id for x in corpus_pipeline.run(spark, scratch).collect()]
+    assert sorted(got, key=str) == sorted((x[0] for x in rows), key=str)
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_pipeline_encodes_what_its_stages_keep(spark, data_root, folder):
     result = corpus_pipeline.run(spark, f"{data_root}/{folder}")

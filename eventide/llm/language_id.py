@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.row_ids import with_own_ids
@@ -24,7 +24,8 @@ from eventide.llm.text_arrays import pieces, row_values
 from eventide.plans.tables import table
 
 BUCKETS = 1 << 15
-MAX_LANGUAGES = 200
+#: Evidence values (documents times languages) that a task holds at a time.
+HELD_VALUES = 1 << 21
 #: A trigram's evidence counts this much: neighbouring trigrams repeat each other's.
 TEXT_WEIGHT = 0.2
 DECLARED_RELIABILITY = 0.9
@@ -51,7 +52,7 @@ def trigram_buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
 def _named(docs: DataFrame, declared: str | None, host: str | None) -> DataFrame:
     """doc_id, text, declared (lower case, region dropped), host, suffix; missing columns and nulls become empty."""
     column = lambda name: F.coalesce(F.col(name).cast("string"), F.lit("")) if name else F.lit("")
-    tag = F.regexp_extract(F.lower(column(declared)), r"^\s*([a-z]{2,3})\b", 1)
+    tag = F.regexp_extract(F.lower(column(declared)), r"^\s*([a-z]{2,3})(?![a-z0-9])", 1)
     where = F.lower(column(host))
     return docs.select("doc_id", "text", tag.alias("declared"), where.alias("host"), F.substring_index(where, ".", -1).alias("suffix"))
 
@@ -80,18 +81,20 @@ def trigram_counts(named: DataFrame) -> DataFrame:
 def host_priors(named: DataFrame, languages: list[str]) -> DataFrame:
     """(host, prior): for each host a probability of every language, from the
     host's counts and its suffix's, whose own lean on the whole corpus's."""
-    counted = named.groupBy("host", "suffix").agg(*[F.count(F.when(F.col("declared") == name, 1)).cast("double").alias(f"n{i}") for i, name in enumerate(languages)])
-    columns = [f"n{i}" for i in range(len(languages))]
-    total = counted.agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in columns]).first()
-    corpus = [(n + 1) / (sum(total) + len(languages)) for n in total]
-    lean = lambda own, towards: [(F.col(c) + HOST_STRENGTH * t) / (reduce_sum(own) + HOST_STRENGTH) for c, t in zip(own, towards)]
-    suffix = counted.groupBy("suffix").agg(*[F.sum(c).alias(f"s{c}") for c in columns])
-    suffix = suffix.select("suffix", F.array(*lean([f"s{c}" for c in columns], [F.lit(p) for p in corpus])).alias("towards"))
-    return counted.join(suffix, "suffix").select("host", F.array(*lean(columns, [F.get("towards", F.lit(i)) for i in range(len(columns))])).alias("prior"))
+    counted = named.groupBy("host", "suffix", "declared").agg(F.count("*").cast("double").alias("n"))
+    total = {r.declared: r.n for r in counted.groupBy("declared").agg(F.sum("n").alias("n")).collect()}
+    known = sum(total[name] for name in languages)
+    corpus = F.lit([(total[name] + 1) / (known + len(languages)) for name in languages])
+    # one entry for each language that a host or suffix declares; the empty name stands for documents that declare none
+    own = F.map_from_entries(F.collect_list(F.struct("declared", "n"))).alias("own")
+    declaring = F.coalesce(F.sum(F.when(F.col("declared") != "", F.col("n"))), F.lit(0.0)).alias("declaring")
+    names = F.lit(languages)
 
+    def lean(towards: Column) -> Column:
+        return F.transform(names, lambda name, i: (F.coalesce(F.try_element_at("own", name), F.lit(0.0)) + HOST_STRENGTH * F.get(towards, i)) / (F.col("declaring") + HOST_STRENGTH))
 
-def reduce_sum(columns: list[str]):
-    return sum((F.col(c) for c in columns), F.lit(0.0))
+    suffix = counted.groupBy("suffix", "declared").agg(F.sum("n").alias("n")).groupBy("suffix").agg(own, declaring).select("suffix", lean(corpus).alias("towards"))
+    return counted.groupBy("host", "suffix").agg(own, declaring).join(suffix, "suffix").select("host", lean(F.col("towards")).alias("prior"))
 
 
 def identify(docs: DataFrame, declared: str | None = "lang", host: str | None = "source", min_posterior: float = MIN_POSTERIOR) -> DataFrame:
@@ -100,24 +103,25 @@ def identify(docs: DataFrame, declared: str | None = "lang", host: str | None =
     ``declared`` and ``host`` name columns of ``docs`` or are None. kept is
     false if no language reaches ``min_posterior`` or the text has no letter
     (null and empty texts); language is then null. The known languages are
-    those declared anywhere, the most frequent MAX_LANGUAGES of them; with
-    none declared at all, nothing can be identified and nothing is kept.
+    all those declared anywhere; with none declared at all, nothing can be
+    identified and nothing is kept. Each language takes 4 * BUCKETS bytes in every task's evidence table.
     """
     named = _named(docs, declared, host)
-    rows = named.where("declared != ''").groupBy("declared").count().orderBy(F.desc("count"), "declared").limit(MAX_LANGUAGES).collect()
+    rows = named.where("declared != ''").select("declared").distinct().collect()  # codes of two or three letters
     languages = sorted(r.declared for r in rows)
     if not languages:
         return docs.select(F.col("doc_id").cast("long"), F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("posterior"), F.lit(False).alias("kept"))
     at = {name: i for i, name in enumerate(languages)}
     counts = np.full((len(languages), BUCKETS), 0.5)
-    for r in trigram_counts(named.where(F.col("declared").isin(languages))).toArrow().to_batches():  # at most BUCKETS rows a language
+    for r in trigram_counts(named.where("declared != ''")).toArrow().to_batches():  # at most BUCKETS rows a language
         counts[[at[name] for name in r.column("declared").to_pylist()], r.column("bucket").to_numpy()] += r.column("n").to_numpy()
     evidence = docs.sparkSession.sparkContext.broadcast(np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32) * np.float32(TEXT_WEIGHT))
     other = (1 - DECLARED_RELIABILITY) / max(len(languages) - 1, 1)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table_ = evidence.value
-        for batch in batches:
+        most = max(1, HELD_VALUES // len(languages))
+        for batch in (whole.slice(first, most) for whole in batches for first in range(0, whole.num_rows, most)):
             found = np.zeros((batch.num_rows, len(languages)))
             for i, tag in enumerate(row_values(batch, "declared", 0, batch.num_rows)):
                 if tag in at:

@@ -138,6 +138,16 @@ def test_language_follows_the_text_over_a_wrong_declaration(spark):
     assert language_id.identify(docs, declared=None).where("kept").count() == 0
 
 
+def test_every_declared_language_is_known(spark):
+    """Made-up languages with codes from aa on, the last one the rarest, and tags with a region after an underscore."""
+    codes = [a + b for a in "abcdefghi" for b in "abcdefghijklmnopqrstuvwxyz"][:210]
+    r = random.Random(10)
+    words = {c: ["".join(r.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6)) for _ in range(8)] for c in codes}
+    rows = [(i, prose(r, words[c], 40), f"{c}_{c.upper()}", "site") for i, c in enumerate(codes + codes[:-1])]
+    got = {x.doc_id: x.language for x in language_id.identify(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert got == {i: tag[:2] for i, _, tag, _ in rows}
+
+
 def test_documents_without_an_id_are_judged_by_their_own_text(spark):
     r = random.Random(8)
     item = prose(r, ENGLISH, 30)

@@ -18,6 +18,7 @@ import os
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Pieces that a process keeps; an entry takes about 200 bytes.
 KEPT = 400_000
 #: Bytes of a string that is encoded by the definition, without halving it.
-LEAF = 8
+LEAF = 12
 NEVER = 1 << 60
 
 
@@ -156,7 +157,8 @@ class Encoder:
             if ids is None:
                 data = piece.encode()
                 token = self.ranks.get(data)  # a piece that is a token is taken whole, even if merging never makes it
-                ids = np.array(self.tree(data) if token is None else [token], "<u4").tobytes()
+                ids = self.tree(data) if token is None else [token]
+                ids = pack(f"<{len(ids)}I", *ids)
                 if len(data) < 100:
                     self.pieces[piece] = ids
             out.append(ids)

@@ -11,11 +11,8 @@ of all rows never gathers in one task.
 so it spreads a hot entity's versions over all reducers as well.
 
 ``rank_versions`` numbers every version of a key. A plain window would sort
-all versions of a hot key in one task, so it first collapses exact copies,
-range-partitions the distinct versions by (key, order) so that one key can
-span many partitions, numbers them within each partition, and adds the
-count of the key's versions in earlier partitions, which is a table with at
-most one row per partition boundary.
+all versions of a hot key in one task, so the numbers are running totals over
+days, seconds and event ids.
 """
 
 from __future__ import annotations
@@ -24,12 +21,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventide.functions.event_time import event_time
 from eventide.functions.keys import entity_key, version_order
-from eventide.operators.sorted_runs import number_sorted_partition
-from eventide.session import checkpoint_dir
+from eventide.operators.prefix_sums import running_totals, summed
+
+#: Copies of one row that are numbered at a time.
+COPIES = 100_000
 
 
 def _keys(keys: Sequence[Column] | None) -> list[Column]:
@@ -113,118 +111,27 @@ def superseded_counts(df: DataFrame, by: Sequence[str], keys: Sequence[Column] |
     )
 
 
-def rank_ranges(
-    df: DataFrame,
-    keys: Sequence[Column],
-    order: Sequence[Column],
-    partitions: int | None = None,
-) -> DataFrame:
-    """Distinct rows of ``df`` with their place in their key's order.
-
-    Returns ``df``'s columns plus ``_k0..`` (the key), ``_n`` (copies of the
-    row) and ``_start`` (rows of the key ranked before it, so its copies take
-    ranks ``_start + 1 .. _start + _n``). Rows are ranked greatest ``order``
-    first, nulls last; remaining ties fall back to the row's own columns.
-
-    Distributed without gathering any key in one task: exact copies collapse
-    to one row (grouped by the whole row), the distinct rows are
-    range-partitioned on (key, order) so a hot key spans many partitions,
-    each partition counts its rows per key in sort order, and a table of
-    partition-edge keys, bounded by the partition count, supplies the rows
-    of a key that lie in earlier partitions.
-    """
-    cols = df.columns
-    key_names = [f"_k{i}" for i in range(len(keys))]
-    order_names = [f"_o{i}" for i in range(len(order))]
-    spark = df.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    staged = distinct.select(
-        *[F.col(c) for c in cols],
-        *[k.alias(n) for k, n in zip(keys, key_names)],
-        *[o.alias(n) for o, n in zip(order, order_names)],
-        "_n",
-    )
-    sort_cols = (
-        [F.col(n).asc_nulls_first() for n in key_names]
-        + [F.col(n).desc_nulls_last() for n in order_names]
-        + [F.col(c).asc_nulls_first() for c in cols]
-    )
-    ranged = staged.repartitionByRange(partitions, *sort_cols)
-    out_schema = T.StructType(
-        staged.schema.fields
-        + [T.StructField("_pid", T.IntegerType()), T.StructField("_before", T.LongType())]
-    )
-    local = ranged.sortWithinPartitions(*sort_cols).mapInArrow(number_sorted_partition(key_names), out_schema)
-
-    # Cut lineage here: every branch below must see the same range
-    # partitions, and a reliable checkpoint also survives lost executors.
-    checkpoint_dir(spark)
-    local = local.checkpoint(eager=True)
-
-    # A key continues across partitions only at a partition edge. A key that
-    # is neither first nor last in a partition lies wholly inside it, so the
-    # (partition, edge key) pairs number at most twice the partition count:
-    # every table below is bounded by the partition count, not by the data.
-    kstruct = F.struct(*[F.col(n) for n in key_names])
-    edges = local.groupBy("_pid").agg(F.min(kstruct).alias("_a"), F.max(kstruct).alias("_z"))
-    edge_keys = (
-        edges.select(F.col("_a").alias("_e"))
-        .union(edges.select(F.col("_z").alias("_e")))
-        .distinct()
-        .select(*[F.col(f"_e.{n}").alias(n) for n in key_names])
-    )
-    totals = (
-        local.select("_pid", *key_names, "_n")
-        .alias("t")
-        .join(F.broadcast(edge_keys.alias("e")), _null_safe_eq("t", "e", key_names), "left_semi")
-        .groupBy("_pid", *key_names)
-        .agg(F.sum("_n").alias("_total"))
-    )
-    offsets = (
-        F.broadcast(totals.alias("a"))
-        .join(totals.alias("b"), _null_safe_eq("a", "b", key_names) & (F.col("a._pid") < F.col("b._pid")))
-        .groupBy(F.col("b._pid").alias("_pid"), *[F.col(f"b.{n}").alias(n) for n in key_names])
-        .agg(F.sum("a._total").alias("_offset"))
-    )
-    joined = local.alias("l").join(
-        F.broadcast(offsets.alias("r")),
-        (F.col("l._pid") == F.col("r._pid")) & _null_safe_eq("l", "r", key_names),
-        "left",
-    )
-    return joined.select(
-        *[F.col(f"l.{c}").alias(c) for c in cols],
-        *[F.col(f"l.{n}").alias(n) for n in key_names],
-        F.col("l._n").alias("_n"),
-        (F.col("l._before") + F.coalesce(F.col("r._offset"), F.lit(0))).alias("_start"),
-    )
-
-
 def rank_versions(
     df: DataFrame,
     keys: Sequence[Column] | None = None,
     order: Sequence[Column] | None = None,
     name: str = "row_number",
-    partitions: int | None = None,
 ) -> DataFrame:
     """Number each key's rows 1, 2, ... newest first, without gaps.
 
-    Rows equal in every column take consecutive numbers. Unlike a window
-    partitioned by the key, no key's rows are ever sorted in a single task.
+    Rows equal in every column take consecutive numbers; they are counted
+    first and numbered together. No task sorts all rows of a busy key: the
+    rows before a day, before a second of the day and before the first
+    characters of an event id are running totals (``running_totals``).
     """
     cols = df.columns
-    ranged = rank_ranges(df, _keys(keys), _order(order), partitions)
-    return ranged.select(
-        *[F.col(c) for c in cols],
-        F.explode(F.sequence((F.col("_start") + 1).cast("int"), (F.col("_start") + F.col("_n")).cast("int"))).alias(name),
-    )
-
-
-def _null_safe_eq(left: str, right: str, names: Sequence[str]) -> Column:
-    cond = None
-    for n in names:
-        c = F.col(f"{left}.{n}").eqNullSafe(F.col(f"{right}.{n}"))
-        cond = c if cond is None else cond & c
-    return cond
+    keys = {f"_k{i}": c for i, c in enumerate(_keys(keys))}
+    by_time = order is None
+    order = {f"_o{i}": c for i, c in enumerate(_order(order))}
+    distinct = df.groupBy(*cols).agg(F.count("*").alias("_n")).withColumns(keys | order)
+    levels = {"_day": F.to_date("_o0"), "_time": F.col("_o0"), "_part": F.substring("_o1", 1, 2)} if by_time else {"_first": F.col("_o0")}
+    before = running_totals(distinct.withColumns(levels), list(keys), list(levels), [*order, *cols], {"_before": summed("_n")}, descending=True)
+    # very many copies of one row never become one array
+    blocks = before.select(*cols, "_n", "_before", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1, F.lit(COPIES).cast("long"))).alias("_from"))
+    numbers = F.sequence(F.col("_from") + 1, F.least(F.col("_from") + COPIES, "_n"))
+    return blocks.select(*cols, "_before", F.explode(numbers).alias("_place")).select(*cols, (F.col("_before") + F.col("_place")).cast("int").alias(name))

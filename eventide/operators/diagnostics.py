@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.event_time import event_time, timestamp_problem
 from eventide.functions.keys import domain_from_type, entity_key
+from eventide.operators.prefix_sums import greatest, running_totals
 
 
 def versions_per_key(df: DataFrame) -> DataFrame:
@@ -86,12 +87,10 @@ def late_version_arrivals(df: DataFrame) -> DataFrame:
     A row is late when a row of its key with strictly earlier ``received_at``
     has a strictly later event time. Rows are first reduced to the latest
     event time per (key, arrival instant); the maximum over strictly earlier
-    arrivals is then a running value over arrivals (``max_before``), which
-    never gathers a hot key's history in one task. The join back is keyed by
+    arrivals is then a running total over days and instants, which never
+    gathers a hot key's history in one task. The join back is keyed by
     (key, arrival), so a hot key's rows spread over its arrivals.
     """
-    from eventide.operators.running import max_before
-
     keyed = df.select(
         "event_id",
         "domain",
@@ -103,7 +102,8 @@ def late_version_arrivals(df: DataFrame) -> DataFrame:
     )
     key = ["domain", "event_type", "entity_id"]
     per_arrival = keyed.groupBy(*key, "received_at").agg(F.max("_t").alias("_m"))
-    newer = max_before(per_arrival, key, "received_at", "_m", name="newer_time")
+    per_day = per_arrival.withColumn("_day", F.to_date("received_at"))
+    newer = running_totals(per_day, key, ["_day"], ["received_at"], {"newer_time": greatest("_m")})
     cond = (
         F.col("k.domain").eqNullSafe(F.col("n.domain"))
         & F.col("k.event_type").eqNullSafe(F.col("n.event_type"))

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.operators.prefix_sums import running_totals, summed
+
 
 def total_by(
     df: DataFrame,
@@ -46,51 +48,40 @@ def long_values(df: DataFrame, cols: Sequence[str], **labels: str) -> DataFrame:
     ).where(F.col("value").isNotNull())
 
 
-def exact_quantiles(
-    values: DataFrame, group: Sequence[str], probs: Sequence[float] = QUARTILES
-) -> DataFrame:
+#: The first pass over the values finds ranks within one part in so many.
+RANK_PARTS = 10_000
+
+
+def exact_quantiles(values: DataFrame, group: Sequence[str], probs: Sequence[float] = QUARTILES) -> DataFrame:
     """Exact quantiles of ``value`` per ``group``, interpolating linearly
     between closest ranks: one row per group with ``q0, q1, ...``.
 
-    Built on ``rank_ranges``: values are counted per distinct value,
-    range-partitioned and ranked without any group's values meeting in one
-    task; then only the (at most two) values around each target rank are
-    picked out through a broadcast of the targets, whose size is
-    groups x quantiles.
+    By selection, without sorting a group: approximate quantiles just below
+    and above each wanted rank enclose it; a second pass counts the values on
+    either side, keeps the nearest of them, and puts only the few between in
+    order. The list of these ranges, groups x quantiles long, is sent to every task.
     """
-    from eventide.operators.dedup import rank_ranges
-
     group = list(group)
-    counts = values.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
-    targets = counts.select(
-        *group,
-        F.explode(
-            F.array(*[F.struct(F.lit(i).alias("q"), (F.lit(p) * (F.col("n") - 1)).alias("r")) for i, p in enumerate(probs)])
-        ).alias("t"),
-    ).select(
-        *[F.col(g).alias(f"_t_{g}") for g in group],
-        "t.q",
-        F.floor("t.r").alias("lo"),
-        F.ceil("t.r").alias("hi"),
-        (F.col("t.r") - F.floor("t.r")).alias("frac"),
-    )
-    ranked = rank_ranges(values.select(*group, "value"), [F.col(g) for g in group], [-F.col("value")])
-    last = F.col("_start") + F.col("_n") - 1
-    cond = F.col("lo").between(F.col("_start"), last) | F.col("hi").between(F.col("_start"), last)
-    for g in group:
-        cond = cond & F.col(g).eqNullSafe(F.col(f"_t_{g}"))
-    picked = ranked.join(F.broadcast(targets), cond).groupBy(*group, "q").agg(
-        F.max(F.when(F.col("lo").between(F.col("_start"), last), F.col("value"))).alias("v_lo"),
-        F.max(F.when(F.col("hi").between(F.col("_start"), last), F.col("value"))).alias("v_hi"),
-        F.first("frac").alias("frac"),
-    )
-    value = F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo"))
-    return (
-        picked.groupBy(*group)
-        .pivot("q", list(range(len(probs))))
-        .agg(F.first(value))
-        .select(*group, *[F.col(str(i)).alias(f"q{i}") for i in range(len(probs))])
+    margin = 2 / RANK_PARTS
+    ends = [min(max(p + d, 0.0), 1.0) for p in probs for d in (-margin, margin)]
+    rough = values.groupBy(*group).agg(F.count("*").alias("n"), F.percentile_approx("value", ends, RANK_PARTS).alias("ends"))
+    wanted = F.array(*[F.struct(F.lit(i).alias("q"), F.col("ends")[2 * i].alias("least"), F.col("ends")[2 * i + 1].alias("most"), (F.lit(p) * (F.col("n") - 1)).alias("rank")) for i, p in enumerate(probs)])
+    ranges = rough.select(F.struct(*group).alias("_group"), F.inline(wanted))
+
+    near = values.withColumn("_group", F.struct(*group)).join(F.broadcast(ranges), "_group")
+    side = F.when(F.col("value") < F.col("least"), -1).when(F.col("value") > F.col("most"), 1).otherwise(0)
+    counts = near.groupBy("_group", "q", "least", "most", "rank", side.alias("side"), F.when(side == 0, F.col("value")).alias("_value")).agg(
+        F.count("*").alias("n"), F.when(F.max(side) < 0, F.max("value")).otherwise(F.min("value")).alias("value")
     )
+    width = F.col("most") - F.col("least")
+    within = F.when(width > 0, F.floor((F.col("value") - F.col("least")) / width * 1000)).otherwise(0)
+    sliced = counts.withColumn("_slice", F.when(F.col("side") == 0, within).otherwise(F.col("side") * 1001))
+    placed = running_totals(sliced, ["_group", "q"], ["_slice"], ["value"], {"before": summed("n")})
+    holds = lambda rank: rank.between(F.col("before"), F.col("before") + F.col("n") - 1)
+    low, high = (F.max(F.when(holds(f("rank")), F.col("value"))) for f in (F.floor, F.ceil))
+    found = placed.groupBy("_group", "q").agg(low.alias("low"), high.alias("high"), F.first("rank").alias("rank"))
+    value = F.col("low") + (F.col("rank") - F.floor("rank")) * (F.col("high") - F.col("low"))
+    return found.groupBy("_group").agg(*[F.max(F.when(F.col("q") == i, value)).alias(f"q{i}") for i in range(len(probs))]).select("_group.*", *[f"q{i}" for i in range(len(probs))])
 
 
 def profile_values(

@@ -111,7 +111,7 @@ def curate(
         if missing_new:
             raise CheckFailed(f"curated rows lack columns: {missing_new}")
         refuse_overlap(events, output)
-        write_partitioned(curated, output, mode="overwrite", max_rows_per_file=max_rows_per_file)
+        write_partitioned(curated, output, mode="overwrite", max_rows_per_file=max_rows_per_file, stored=True)
         duplicates = spark.createDataFrame(
             [(r["domain"], r["count"]) for r in per_domain if r["count"] > 0], "domain string, count bigint"
         )

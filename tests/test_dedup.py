@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from compare import canon
 from events_fixture import EDGE_KEPT_IDS, edge_events
+from eventide.operators import dedup
 from eventide.operators.dedup import keep_latest, rank_versions, superseded, superseded_counts
 from eventide.operators.reports import total_by
 from eventide.schema import EVENT_SCHEMA
@@ -103,11 +104,12 @@ def _random_rows(seed, n):
     return rows
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 8])
-def test_rank_versions_matches_brute_force(spark, partitions):
-    rows = _random_rows(partitions, 300)
+@pytest.mark.parametrize("copies", [1, 3, 100_000])
+def test_rank_versions_matches_brute_force(spark, monkeypatch, copies):
+    monkeypatch.setattr(dedup, "COPIES", copies)
+    rows = _random_rows(copies, 300)
     df = spark.createDataFrame(rows, EVENT_SCHEMA)
-    ranked = rank_versions(df, partitions=partitions).collect()
+    ranked = rank_versions(df).collect()
     got = Counter((canon(tuple(r[:5])), r["row_number"]) for r in ranked)
     want = _brute_force_ranks(rows)
     # ranks of exact copies may swap, so compare per (row, rank) multiset

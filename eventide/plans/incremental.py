@@ -42,7 +42,7 @@ def run_once(
     cutoff,
     run: str,
     stop_before_commit: bool = False,
-    collapse_stored_duplicates: bool = False,
+    repair: bool = False,
 ) -> int:
     """One incremental run up to ``cutoff``; returns the files committed.
 
@@ -58,7 +58,7 @@ def run_once(
         new_events = events.join(
             pending.select(F.col("file_name").alias("source_file")), "source_file", "left_semi"
         ).drop("source_file", "received_at")
-        upsert(spark, table_path, new_events, collapse_stored_duplicates)
+        upsert(spark, table_path, new_events, repair)
         if stop_before_commit:
             return 0
         done = pending.withColumn("run", F.lit(run))

@@ -32,7 +32,7 @@ def entities(rows: DataFrame) -> DataFrame:
 
 def accounts(rows: DataFrame) -> DataFrame:
     """The accounts that a folder's rows name, each once."""
-    holder = F.when(F.col("domain") == "account", F.col("data.id"))
+    holder = F.when((F.col("domain") == "account") | (F.col("event_type") == "account-status-change"), F.col("data.id"))
     named = F.explode(F.array(holder, F.col("data.account_orig_id"), F.col("data.account_dest_id"))).alias("account_id")
     return rows.select(*PARTITION_COLUMNS, named).where("account_id IS NOT NULL").distinct()
 

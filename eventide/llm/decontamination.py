@@ -28,6 +28,7 @@ from eventide.plans.tables import table
 
 GRAM = 12
 MAX_EDIT_RATE = 0.05
+#: Shorter items must occur exactly.
 MIN_CHARS = 30
 BLOCK_BYTES = 8 << 20
 
@@ -70,10 +71,16 @@ def aligned_edits(item: bytes, text: bytes, first_diagonal: int, last_diagonal:
 class Items:
     """A block of benchmark items with an index of their q-grams."""
 
-    def __init__(self, rows: list[tuple[int, bytes]], q: int, max_edit_rate: float):
-        self.q, self.rows = q, rows
+    def __init__(self, rows: list[tuple[int, bytes]], q: int, max_edit_rate: float, min_chars: int):
+        self.q, self.rows = q, [r for r in rows if len(r[1]) >= q]
+        #: items without a q-gram, by their text
+        self.whole: dict[bytes, list[int]] = {}
+        for i, text in rows:
+            if 0 < len(text) < q:
+                self.whole.setdefault(text, []).append(i)
+        rows = self.rows
         self.length = np.array([len(t) for _, t in rows], np.int64)
-        self.edits = np.floor(self.length * max_edit_rate).astype(np.int64)
+        self.edits = np.where(self.length < min_chars, 0, np.floor(self.length * max_edit_rate)).astype(np.int64)
         self.bound = np.maximum(self.length - q + 1 - self.edits * q, 1)
         grams = [gram_hashes(np.frombuffer(t, np.uint8), q) for _, t in rows]
         keys = np.concatenate([*grams, np.zeros(0, np.uint64)])
@@ -117,18 +124,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, q: int = GRAM, max_edit_ra
     doc_id, item_id, start, end, edits (positions in the normalised text).
 
     docs: doc_id, text; benchmark: item_id, text. Items shorter than
-    ``min_chars`` normalised bytes are no evidence and match nothing; repeated
-    items give one row each. The items go to the tasks in blocks of about
+    ``min_chars`` normalised bytes must occur without an edit, and those shorter
+    than ``q``, single words mostly, must be the whole text of a document. Empty
+    items match nothing; repeated items give one row each. The items go to the tasks in blocks of about
     ``block_bytes``, with one pass over the documents for each block, so a
     large benchmark costs passes, not memory.
     """
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where(F.length("text") >= min_chars // 4)
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text IS NOT NULL")
     blocks = int((items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]) // block_bytes) + 1
     schema = "doc_id long, item_id long, start long, end long, edits int"
 
     def searched(block: int) -> DataFrame:
         rows = [(r.item_id, normalised(r.text)) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()]
-        sent = docs.sparkSession.sparkContext.broadcast(Items([r for r in rows if len(r[1]) >= min_chars], q, max_edit_rate))
+        sent = docs.sparkSession.sparkContext.broadcast(Items(rows, q, max_edit_rate, min_chars))
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = sent.value
@@ -145,7 +153,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, q: int = GRAM, max_edit_ra
 
 def _search(items: Items, texts: Iterable[bytes]) -> Iterator[tuple[int, tuple[int, int, int, int]]]:
     """(number of the text, leak) over normalised texts, about a megabyte at a time."""
-    if not items.rows:
+    if not items.rows and not items.whole:
         return
     waiting: list[tuple[int, bytes]] = []
     for text in enumerate(texts):
@@ -157,6 +165,11 @@ def _search(items: Items, texts: Iterable[bytes]) -> Iterator[tuple[int, tuple[i
 
 
 def _search_joined(items: Items, texts: list[tuple[int, bytes]]) -> Iterator[tuple[int, tuple[int, int, int, int]]]:
+    for k, text in texts:
+        for item in items.whole.get(text, ()):
+            yield k, (item, 0, len(text), 0)
+    if not items.rows:
+        return
     where, low, high = items.shared_grams(np.frombuffer(b"\0".join(t for _, t in texts), np.uint8))
     starts = np.cumsum([0, *(len(t) + 1 for _, t in texts)])
     first = np.searchsorted(where, starts)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.row_ids import with_own_ids
 from eventide.llm.text_arrays import pieces, row_values
+from eventide.llm.url_filter import host_of
 from eventide.plans.tables import table
 
 BUCKETS = 1 << 15
@@ -149,6 +150,19 @@ def keep_identified(docs: DataFrame, **parameters) -> DataFrame:
     return with_own_ids(docs, lambda rows: rows.join(identify(rows, **parameters).where("kept").select("doc_id"), "doc_id", "left_semi"))
 
 
-def identified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document, with its declared language and its source as host."""
-    return identify(table(spark, data_dir, "documents"))
+def page_documents(pages: DataFrame) -> DataFrame:
+    """Web pages (page_id, url, html) as documents: doc_id; text, without markup,
+    scripts and styles; lang, as the page's markup declares it; source, the host."""
+    html = F.coalesce("html", F.lit(""))
+    text = F.regexp_replace(F.regexp_replace(html, r"(?is)<(script|style)\b.*?(</\1\s*>|\z)|<!--.*?(-->|\z)", " "), r"<[^>]*>|&#?\w+;", " ")
+    tag = lambda pattern: F.nullif(F.regexp_extract(html, pattern, 1), F.lit(""))
+    declared = F.coalesce(tag(r"""(?i)<html\b[^>]*?\s(?:xml:)?lang\s*=\s*["']?([\w-]+)"""), tag(r"""(?i)<meta\b[^>]*?content-language[^>]*?content\s*=\s*["']?([\w-]+)"""))
+    return pages.select(F.col("page_id").alias("doc_id"), text.alias("text"), declared.alias("lang"), host_of(F.col("url")).alias("source"))
+
+
+def identified_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page, from its text, its markup's declaration,
+    its address suffix and its host: page_id, language, posterior, kept."""
+    documents = page_documents(table(spark, data_dir, "pages"))
+    found = with_own_ids(documents, identify).withColumnRenamed("doc_id", "page_id")
+    return found.select("page_id", "language", "posterior", "kept")

@@ -127,6 +127,8 @@ def train(docs: DataFrame, trusted: DataFrame, max_rows: int = MAX_ROWS) -> Qual
                 yield pa.RecordBatch.from_arrays([batch.column("trusted")[first:end], pa.array([row.tobytes() for row in features(data, offsets)], pa.binary())], ["trusted", "x"])
 
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("trusted", "text").mapInArrow(run, "trusted boolean, x binary").toArrow()
+    if not len(rows):
+        return QualityModel(np.zeros((0, 1)), np.zeros((0, 1)))
     x = np.frombuffer(b"".join(rows.column("x").to_pylist()), np.float32).reshape(len(rows), -1)
     trusted_rows = rows.column("trusted").to_numpy()
     return QualityModel(x[trusted_rows.astype(bool)], x[~trusted_rows.astype(bool)])

@@ -19,6 +19,8 @@ from eventide.plans.tables import table
 BUCKETS = 1 << 16
 SMOOTHING = 0.5
 MIN_SCORE = -0.25
+#: Trusted documents that the target is learnt from, at most.
+MAX_TRUSTED = 200_000
 SEPARATORS = r"[\x20\x09-\x0D]+"
 
 
@@ -83,11 +85,14 @@ def base_counts(text: Column, words: Column, hashes: Column) -> dict[str, Column
 def ngram_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """One row with ``ratios``: ln(P target / P raw) of every bucket.
 
-    docs: doc_id, text; trusted: doc_id of the target's documents. Every
-    n-gram of every document counts; the shuffle carries at most one row a
+    docs: doc_id, text; trusted: doc_id of the target's documents, of which
+    the MAX_TRUSTED with the lowest hash of their id are used. Their ids go to
+    every task, so texts stay where they are read. Every n-gram of every
+    document counts for the raw corpus; the shuffle carries at most one row a
     bucket and task. The row's size depends on ``buckets`` alone.
     """
-    marked = docs.select("doc_id", "text").join(trusted.select("doc_id", F.lit(1).alias("target")).distinct(), "doc_id", "left")
+    chosen = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRUSTED)
+    marked = docs.select("doc_id", "text").join(F.broadcast(chosen.withColumn("target", F.lit(1))), "doc_id", "left")
     grams = marked.select("target", F.explode(with_value(word_hashes(text_words(F.col("text"))), lambda hashes: ngram_buckets(hashes, buckets))).alias("bucket"))
     counts = grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("target").alias("target"))
     every = docs.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left").na.fill(0, ["raw", "target"])

@@ -80,9 +80,13 @@ def lexical_features(urls: DataFrame) -> DataFrame:
     )
 
 
-def with_suffix_statistics(features: DataFrame, suffixes: DataFrame) -> DataFrame:
-    """Adds each suffix's share of the labelled URLs and its smoothed share of bad ones; unseen suffixes get the defaults."""
-    return features.join(suffixes, "suffix", "left").na.fill({"suffix_share": 0.0, "suffix_bad": 0.5})
+def with_suffix_statistics(features: DataFrame, suffixes: DataFrame, own_label: Column | None = None) -> DataFrame:
+    """Adds each suffix's share of the labelled URLs and its smoothed share of
+    bad ones; unseen suffixes get the defaults. ``own_label`` is taken out of a
+    labelled row's statistics: what a suffix says about new URLs is what its other URLs say."""
+    known = features.join(suffixes, "suffix", "left").na.fill({"suffix_share": 0.0, "suffix_urls": 0, "suffix_bad_urls": 0.0})
+    urls, bad = (F.col("suffix_urls"), F.col("suffix_bad_urls")) if own_label is None else (F.col("suffix_urls") - 1, F.col("suffix_bad_urls") - own_label)
+    return known.withColumn("suffix_bad", (bad + 1) / (urls + 2))
 
 
 class UrlModel:
@@ -96,14 +100,14 @@ class UrlModel:
         known = labelled.where("label is not null").select("url", F.col("label").cast("double").alias("label"), suffix_of(host_of(F.col("url"))).alias("suffix")).distinct().checkpoint()
         times = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
         total = sum(times.values())
-        self.suffixes = known.groupBy("suffix").agg((F.count("*") / F.lit(float(max(total, 1)))).alias("suffix_share"), ((F.sum("label") + 1) / (F.count("*") + 2)).alias("suffix_bad")).checkpoint()
+        self.suffixes = known.groupBy("suffix").agg((F.count("*") / F.lit(float(max(total, 1)))).alias("suffix_share"), F.count("*").alias("suffix_urls"), F.sum("label").alias("suffix_bad_urls")).checkpoint()
         self.stages: PipelineModel | None = None
         if len(times) == 2:
             used = {k: min(n, max_labelled) for k, n in times.items()}
             weight = {k: times[k] / used[k] * sum(used.values()) / total for k in times}
             sample = reduce(DataFrame.unionAll, [known.where(F.col("label") == k).orderBy(F.xxhash64("url")).limit(max_labelled).withColumn("weight", F.lit(weight[k])) for k in sorted(times)])
             assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-            rows = assembler.transform(with_suffix_statistics(lexical_features(sample), self.suffixes)).select("features", "label", "weight").checkpoint()
+            rows = assembler.transform(with_suffix_statistics(lexical_features(sample), self.suffixes, F.col("label"))).select("features", "label", "weight").checkpoint()
             self.stages = PipelineModel([assembler, GBTClassifier(maxIter=trees, maxDepth=depth, seed=5, stepSize=0.3, weightCol="weight").fit(rows)])
 
     def bad_probability(self, urls: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def test_leaks_are_those_within_the_edit_budget(spark):
     for d, text in docs:
         for i, item in items:
             item, edits = decontamination.normalised(item), edits_anywhere(decontamination.normalised(item), decontamination.normalised(text))
-            if edits <= int(len(item) * decontamination.MAX_EDIT_RATE):
+            if len(item) >= decontamination.GRAM and edits <= (int(len(item) * decontamination.MAX_EDIT_RATE) if len(item) >= decontamination.MIN_CHARS else 0):
                 expected.add((d, i, edits))
     frame, benchmark = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([*items, (9, None), (10, "short")], "item_id long, text string")
     assert {(x.doc_id, x.item_id, x.edits) for x in decontamination.find_leaks(frame, benchmark).collect()} == expected
@@ -61,6 +61,51 @@ def test_leaks_are_those_within_the_edit_budget(spark):
     assert decontamination.find_leaks(frame, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_must_occur_exactly(spark):
+    items = spark.createDataFrame([(1, "Who was it, then?"), (2, "Paris"), (3, ""), (4, " ")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "And who  was it, then? Nobody."), (2, "Who was it then?"), (3, "PARIS "), (4, "Paris in spring"), (5, ""), (6, None)], "doc_id long, text string")
+    assert {(x.doc_id, x.item_id) for x in decontamination.find_leaks(docs, items).collect()} == {(1, 1), (3, 2)}
+
+
+def test_url_trees_learn_what_holds_for_unseen_suffixes(spark):
+    """Made-up addresses, each under a suffix of its own, where digits foretell the label nine times in ten."""
+    r = random.Random(11)
+
+    def address(i, bad):
+        digits = bad if r.random() < 0.9 else not bad
+        name = "".join(r.choice("abcdefgh") for _ in range(8))
+        return f"http://{name}{r.randrange(10**6) if digits else 'page'}.site{i}.com/a/{name}", int(bad)
+
+    rows = [address(i, i % 2 == 0) for i in range(900)]
+    model = url_filter.UrlModel(spark.createDataFrame(rows[:600], "url string, label int"))
+    scored = model.bad_probability(spark.createDataFrame(rows[600:], "url string, label int")).collect()
+    assert np.mean([(x.bad >= 0.5) == x.label for x in scored]) > 0.82
+
+
+def page(lang, text):
+    return f"<!doctype html><html {lang}><head><style>p {{}}</style><script>the and the and</script></head><body><p>{text}</p></body></html>"
+
+
+def test_language_of_pages_by_each_kind_of_evidence(spark, scratch):
+    """Texts of both languages' words leave the choice to the declaration, then to the host, then to the suffix."""
+    r = random.Random(12)
+    rows = [(i, f"http://{'uk' if i % 2 else 'at'}{i % 3}.example.{'org' if i % 2 else 'net'}/x", page('lang="en-GB"' if i % 2 else "lang='de'", prose(r, ENGLISH if i % 2 else GERMAN, 60))) for i in range(200)]
+    unclear = "zzz"  # letters that no text of either language holds
+    rows += [(300, "http://new.example.info/", page('lang="de"', unclear)), (301, "http://new.example.info/", page('lang="en"', unclear))]
+    rows += [(302, "http://uk1.example.org/", page("", unclear)), (303, "http://at0.example.net/", page("", unclear))]
+    rows += [(304, "http://new.example.org/", page("", unclear)), (305, "http://new.example.net/", page("", unclear))]
+    rows += [(306, "http://uk1.example.org/", page('lang="en"', prose(r, GERMAN, 80))), (307, None, None), (308, "http://uk1.example.org/", "")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    got = {x.page_id: x.language for x in language_id.identified_pages(spark, scratch).collect()}
+    assert got == {i: "en" if i % 2 else "de" for i in range(200)} | {300: "de", 301: "en", 302: "en", 303: "de", 304: "en", 305: "de", 306: "de", 307: None, 308: None}
+
+
+def test_classifier_without_documents(spark, scratch):
+    spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    assert quality_classifier.scored_documents(spark, scratch).count() == 0
+
+
 def test_main_text_without_menus_comments_and_scripts(spark):
     page = """<html><head><title>No</title><script>if (a < b) "</p>"</script></head><body><div class="menu"><ul><li><a href=x>Home</a></ul></div>
     <article><h1>Head &amp;  line</h1><p>One<b>two</b> three<br>four<p>Five &eacute;<aside>Also read</aside><div class='comments'><p>First!</p></div></article>
@@ -85,7 +130,7 @@ def test_trees_see_the_true_share_of_bad_urls(spark):
     urls = [(f"http://h{i:04}.shop.example/{i:04}", int(i % 10 == 0)) for i in range(2000)] + [(f"http://h{i}.rare.test/", 0) for i in range(3)]
     labelled = spark.createDataFrame(urls, "url string, label int")
     model = url_filter.UrlModel(labelled, max_labelled=100, trees=3, depth=2)
-    got = {r.suffix: (r.suffix_share, r.suffix_bad) for r in model.suffixes.collect()}
+    got = {r.suffix: (r.suffix_share, (r.suffix_bad_urls + 1) / (r.suffix_urls + 2)) for r in model.suffixes.collect()}
     assert got == {"shop.example": (2000 / 2003, 201 / 2002), "rare.test": (3 / 2003, 1 / 5)}
     blocked = model.bad_probability(labelled).where("bad >= 0.5").count()
     assert blocked < 20

@@ -48,7 +48,7 @@ def byte_characters() -> list[str]:
 
 class Encoder:
     """Ids of texts under one vocabulary. Words are encoded once and kept, up
-    to CACHED_WORDS at a time, until ``forget``."""
+    to CACHED_WORDS at a time."""
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
@@ -190,7 +190,9 @@ class Encoder:
                 continue
             except KeyError:
                 pass
-            self.forget(CACHED_WORDS)
+            for cache in (self.words, self.pieces, self.stays):
+                if len(cache) > CACHED_WORDS:
+                    cache.clear()
             for w in words:
                 known = self.words.get(w)
                 if known is None:
@@ -198,12 +200,6 @@ class Encoder:
                 out.append(known)
         return b"".join(out)
 
-    def forget(self, most: int = 0) -> None:
-        """Drop what is kept beyond ``most`` entries."""
-        for cache in (self.words, self.pieces, self.stays):
-            if len(cache) > most:
-                cache.clear()
-
     def decode(self, ids: bytes) -> str:
         """Tokens joined by spaces, as for a vocabulary file that names no decoder."""
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -243,7 +239,8 @@ def _encoded(docs: DataFrame, vocabulary_path: str, id_col: str, text_col: str,
                 batch = whole.slice(at, 64)
                 ids = [known.encode(t.as_py()) for t in batch.column("text")]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), *columns(ids, map(known.decode, ids))], names)
-        known.forget()  # the process lives on and may serve other work next
+        known.pieces.clear()  # the process lives on and may serve other work next; words are worth keeping
+        known.stays.clear()
 
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(run, schema)
 

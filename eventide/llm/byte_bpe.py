@@ -33,7 +33,7 @@ RANKS = "byte_bpe_50k.tiktoken"
 #: How texts split into pieces that are encoded on their own, as published with the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces that a process keeps; an entry takes about 200 bytes.
-KEPT = 400_000
+KEPT = 300_000
 #: Bytes of a string that is encoded by the definition, without halving it.
 LEAF = 12
 NEVER = 1 << 60
@@ -207,7 +207,6 @@ def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", t
                 ends = np.cumsum([0, *map(len, ids)]) // 4
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists, pa.array(map(known.decode, ids), pa.binary())], ["doc_id", "ids", "decoded"])
-        known.pieces.clear()  # the process lives on and may serve other work next
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")).mapInArrow(run, "doc_id long, ids array<int>, decoded binary")
 

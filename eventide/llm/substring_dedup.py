@@ -35,6 +35,8 @@ from eventide.plans.tables import table
 WINDOW = 50
 ROUNDS = 3
 CONTEXT = 4, 8
+#: Documents with neighbouring ids whose equal passages share a row.
+SPAN = 1024
 _FAR = 1 << 40
 _PAIR, _RUN = np.uint64(0xA24BAED4963EE407), np.uint64(0x9FB21C651E98DF25)
 
@@ -182,10 +184,12 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     occur in a document with a smaller id. docs: doc_id, text, and any other columns."""
     blocks = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_blocks(window), "doc_id long, name long, c1 long, c2 long, start int, n int")
     # names that more than one place has; a group of copies is one row a task before the shuffle
-    shared = blocks.groupBy("name").agg(F.count("*").alias("places"), (F.min("c1") != F.max("c1")).alias("differ")).where("places > 1").select("name", "differ")
-    known = blocks.join(shared, "name").checkpoint()
-    owners = known.groupBy("c1", "c2").agg(F.min("doc_id").alias("owner"))
-    owned = known.join(owners, ["c1", "c2"]).where("doc_id > owner or differ").select("doc_id", "start", "n", (F.col("doc_id") > F.col("owner")).alias("repeats"))
+    shared = blocks.groupBy("name").agg(F.count("*").alias("places"), (F.min("c1") != F.max("c1")).alias("differ")).where("places > 1").select("name", "differ").checkpoint()
+    known = blocks.join(shared, "name")  # between two plain shuffles, so Spark can split a very common name
+    # a passage that very many documents hold is one row for each span of ids
+    packed = known.groupBy("c1", "c2", F.floor(F.col("doc_id") / SPAN).alias("span")).agg(F.min("doc_id").alias("least"), F.collect_list(F.struct("doc_id", "start", "n", "differ")).alias("places")).checkpoint()
+    owners = packed.groupBy("c1", "c2").agg(F.min("least").alias("owner"))
+    owned = packed.join(owners, ["c1", "c2"]).select("owner", F.inline("places")).where("doc_id > owner or differ").select("doc_id", "start", "n", (F.col("doc_id") > F.col("owner")).alias("repeats"))
     open_blocks = owned.where("not repeats").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("blocks"))
     # a left join, as the texts meet their spans later: Spark then shuffles the texts once for both
     single = docs.join(open_blocks, "doc_id", "left").select("doc_id", "text", "blocks").mapInArrow(_single_windows(window), "doc_id long, h1 long, h2 long, start int")

@@ -20,11 +20,11 @@ def event_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "event_text").select("file_name", "line_no", "body")
 
 
-def ingest_event_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid events of the landed JSON Lines files; invalid non-blank lines
-    are written to a quarantine table beside them."""
+def ingest_event_text(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Valid events of the landed JSON Lines files; invalid non-blank lines are
+    written to the folder ``quarantine``, or one below the session's checkpoint folder."""
     classified = classify_lines(event_text_lines(spark, data_dir))
-    quarantined(classified, LINE_KEYS).write.parquet(scratch_path(spark, "quarantine"))
+    quarantined(classified, LINE_KEYS).write.parquet(quarantine or scratch_path(spark, "quarantine"))
     return valid_events(classified, LINE_KEYS)
 
 
@@ -84,11 +84,12 @@ SELECT file_name, line_no, body, CASE WHEN bad = 'malformed' THEN 'malformed' EL
 FROM typed WHERE bad IS NOT NULL"""
 
 
-def curate_landed_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole job on raw JSON Lines: parse, quarantine bad lines, curate,
-    write partitioned Parquet and reconcile; returns the stored table."""
+def curate_landed_json(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Whole job on raw JSON Lines: parse, quarantine bad lines (as
+    ``ingest_event_text`` does), curate, write partitioned Parquet and
+    reconcile; returns the stored table."""
     classified = classify_lines(event_text_lines(spark, data_dir))
-    quarantined(classified, LINE_KEYS).write.parquet(scratch_path(spark, "quarantine"))
+    quarantined(classified, LINE_KEYS).write.parquet(quarantine or scratch_path(spark, "quarantine"))
     events = valid_events(classified, []).select(*ENVELOPE)
     return curate(spark, events, scratch_path(spark, "curated")).table
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -94,16 +95,20 @@ def write_json_batches(
     Path = jvm.org.apache.hadoop.fs.Path
     fs = Path(staging).getFileSystem(conf)
     fs.mkdirs(Path(path))
-    written = []
+    moves = []
     for status in fs.globStatus(Path(f"{staging}/_g=*/part-*")) or []:
-        src = status.getPath()
-        value = unquote(str(src.getParent().getName())[len("_g=") :])
-        name = value if name_by_group else landing_name()
-        target = Path(f"{path.rstrip('/')}/{name}")
-        if fs.exists(target):
-            raise FileExistsError(f"landing file {target} already exists")
-        if not fs.rename(src, target):
-            raise OSError(f"could not move {src} to {target}")
-        written.append(name)
+        value = unquote(str(status.getPath().getParent().getName())[len("_g=") :])
+        moves.append((status.getPath(), value if name_by_group else landing_name()))
+    taken = [name for _, name in moves if name_by_group and fs.exists(Path(f"{path.rstrip('/')}/{name}"))]
+    if taken:  # before the first move, so a refused set leaves nothing behind
+        raise FileExistsError(f"landing files already exist: {taken[:5]}")
+
+    def move(source, name: str) -> str:
+        if not fs.rename(source, Path(f"{path.rstrip('/')}/{name}")):
+            raise OSError(f"could not move {source} to {name}")
+        return name
+
+    with ThreadPoolExecutor(16) as pool:  # waiting for the file system, not for the driver
+        written = list(pool.map(lambda m: move(*m), moves))
     fs.delete(Path(staging), True)
     return written

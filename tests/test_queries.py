@@ -5,9 +5,9 @@ import duckdb
 import pytest
 
 from compare import diff
-from eventide.plans import accounts, curation, fields, landing, merging, money, versions
+from eventide.plans import accounts, curation, fields, file_outcomes, landing, merging, money, statements, versions
 
-TABLES = ["event_log", "event_text", "landing_files", "curated_events"]
+TABLES = ["event_log", "event_text", "landing_files", "curated_events", "landed_arrays"]
 
 CASES = {
     "keep_latest_events": (versions.keep_latest_events, versions.KEEP_LATEST_EVENTS_SQL),
@@ -58,6 +58,9 @@ CASES = {
     "overwrite_partitioned_events": (curation.overwrite_partitioned_events, curation.CURATED_TABLE_SQL),
     "check_required_columns": (curation.check_required_columns, curation.CHECK_REQUIRED_COLUMNS_SQL),
     "check_transaction_payload": (curation.check_transaction_payload, curation.CHECK_TRANSACTION_PAYLOAD_SQL),
+    "account_statements": (statements.account_statements, statements.ACCOUNT_STATEMENTS_SQL),
+    "restated_month_totals": (statements.restated_month_totals, statements.RESTATED_MONTH_TOTALS_SQL),
+    "landed_file_outcomes": (file_outcomes.landed_file_outcomes, file_outcomes.LANDED_FILE_OUTCOMES_SQL),
     "merge_into_curated": (merging.merge_into_curated, merging.MERGE_INTO_CURATED_SQL),
     "merge_change_summary": (merging.merge_change_summary, merging.MERGE_CHANGE_SUMMARY_SQL),
 }

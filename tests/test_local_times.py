@@ -7,7 +7,7 @@ import pytest
 from eventide.functions.event_time import event_time, iso_timestamp, local_time
 from eventide.plans.incremental import pending_files
 from eventide.sources.json_lines import classify_lines
-from eventide.sources.parquet_table import write_partitioned
+from eventide.sources.parquet_table import read_partitioned, write_partitioned
 
 
 @pytest.fixture
@@ -35,6 +35,7 @@ def test_text_after_an_object_is_malformed(spark):
     assert [r.reason for r in classify_lines(lines).orderBy("line_no").collect()] == [None, "malformed", "malformed", "malformed"]
 
 
-def test_empty_text_cannot_name_a_folder(spark, scratch):
-    with pytest.raises(Exception, match="cannot partition by empty text"):
-        write_partitioned(spark.createDataFrame([("", 1)], "domain string, n int"), f"{scratch}/t", by=["domain"])
+def test_empty_text_and_null_have_folders_of_their_own(spark, scratch):
+    rows = spark.createDataFrame([("", 1), (None, 2), ("a", 3)], "domain string, n int")
+    write_partitioned(rows, f"{scratch}/t", by=["domain"])
+    assert sorted(map(tuple, read_partitioned(spark, f"{scratch}/t", schema=rows.schema).collect()), key=str) == [("", 1), ("a", 3), (None, 2)]

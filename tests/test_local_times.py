@@ -38,4 +38,4 @@ def test_text_after_an_object_is_malformed(spark):
 def test_empty_text_and_null_have_folders_of_their_own(spark, scratch):
     rows = spark.createDataFrame([("", 1), (None, 2), ("a", 3)], "domain string, n int")
     write_partitioned(rows, f"{scratch}/t", by=["domain"])
-    assert sorted(map(tuple, read_partitioned(spark, f"{scratch}/t", schema=rows.schema).collect()), key=str) == [("", 1), ("a", 3), (None, 2)]
+    assert sorted(map(tuple, read_partitioned(spark, f"{scratch}/t", schema=rows.schema).select("domain", "n").collect()), key=str) == [("", 1), ("a", 3), (None, 2)]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventide.functions.keys import entity_key
 from eventide.operators import diagnostics
 from eventide.operators.dedup import keep_latest, rank_versions, superseded, superseded_counts
-from eventide.plans.sql_parts import EVENT_TIME_SQL, KEPT_EVENTS_CTE, RANKED_EVENTS_CTE
+from eventide.plans.sql_parts import EVENT_TIME_SQL, RANKED_EVENTS_CTE
 from eventide.plans.tables import event_log
 
 

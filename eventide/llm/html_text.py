@@ -2,12 +2,16 @@
 
 A page becomes a sequence of blocks: the text between block-level tags, with
 the path of tags, classes and ids above it. A bidirectional LSTM reads the
-whole sequence, each block as hashed path tokens and hashed words, and labels
-every block as main text or not, so what precedes and follows a block counts.
+whole sequence, each block as hashed path tokens, hashed words and the look of
+its text, and labels every block as main text or not, so what precedes and
+follows a block counts.
 
 The network is small and learns in the driver from page outlines drawn by
 ``outline``: layouts of articles among menus, notices, adverts, forms and
-comments, named by common container names. Tasks label their own pages.
+comments. Most name their containers in the usual way; in the others only
+links, words and order tell the parts of a page apart. Tasks label their own pages.
+
+Reading a page takes time in proportion to its length, whatever its tags.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
@@ -25,14 +30,17 @@ from pyspark.sql import functions as F
 
 from eventide.plans.tables import table
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?>[^>"']|"[^"]*"|'[^']*')*+)>""", re.DOTALL)
+ATTRIBUTES = r"""(?:[^>=]|=\s*+(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*+)?+)*+"""
+TAG, PLAIN_TAG = (
+    re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)({attributes})(>?)", re.DOTALL) for attributes in (ATTRIBUTES, "[^>]*+")
+)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 NO_TEXT = set("script style template noscript svg iframe object textarea select button".split())
 #: of these, the ones whose content is markup: without an end tag they don't take in the rest of the page
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|textarea|iframe)\b.*?(?:</\1\b[^>]*>|\Z)|<(/?)(noscript|svg|object|select|button)(?=[\s/>])((?>[^>"']|"[^"]*"|'[^']*')*+)>""",
+    rf"<!--.*?(?:-->|\Z)|<(script|style|textarea|iframe)\b.*?(?:</\1\b[^>]*+(?:>|\Z)|\Z)|<(/?)(noscript|svg|object|select|button)(?=[\s/>])({ATTRIBUTES})(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
 MARKUP_NAMES = set("noscript svg object select button".split())
@@ -40,7 +48,59 @@ UNQUOTED_END = re.compile(r"""=\s*[^\s"']+\Z""")
 #: an opening tag ends an open element of these kinds
 ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
-PATH_SIZE, WORD_SIZE, HIDDEN = 256, 32, 12
+PATH_SIZE, WORD_SIZE, LOOKS, HIDDEN = 256, 64, 7, 12
+BLOCKS_AT_ONCE = 20_000
+BLOCK_SIZE = PATH_SIZE + WORD_SIZE + LOOKS
+
+
+class Block(NamedTuple):
+    """Text between block-level tags; bit ``path_bit(t)`` of ``path`` is set for
+    each tag, class and id above it, and ``linked`` is the share of the text in links."""
+
+    path: int
+    linked: float
+    text: str
+
+
+@lru_cache(1 << 14)
+def path_bit(token: str) -> int:
+    return crc32(token.encode()) % PATH_SIZE
+
+
+class OpenElements:
+    """The elements around the reader's place. Each step takes time that doesn't depend on the depth."""
+
+    def __init__(self) -> None:
+        self.stack: list[tuple[str, list[int]]] = []
+        self.levels: dict[str, list[int]] = {}
+        self.counts = [0] * PATH_SIZE
+        self.path = 0
+
+    def open(self, name: str, tokens: Iterable[str]) -> None:
+        bits = [path_bit(t) for t in tokens]
+        self.levels.setdefault(name, []).append(len(self.stack))
+        self.stack.append((name, bits))
+        for bit in bits:
+            self.counts[bit] += 1
+            self.path |= 1 << bit
+
+    def close_last(self) -> None:
+        name, bits = self.stack.pop()
+        self.levels[name].pop()
+        for bit in bits:
+            self.counts[bit] -= 1
+            if not self.counts[bit]:
+                self.path &= ~(1 << bit)
+
+    def close(self, name: str) -> None:
+        """Ends the innermost element of this name and all inside it; an end tag without one does nothing."""
+        if self.levels.get(name):
+            level = self.levels[name][-1]
+            while len(self.stack) > level:
+                self.close_last()
+
+    def last(self) -> str | None:
+        return self.stack[-1][0] if self.stack else None
 
 
 def closed_elements(html: str) -> dict[int, int]:
@@ -52,7 +112,7 @@ def closed_elements(html: str) -> dict[int, int]:
             continue
         name = tag[3].lower()
         if not tag[2]:
-            if name == "svg" and tag[4].endswith("/") and not UNQUOTED_END.search(tag[4]):  # in <svg class=a/> the slash belongs to the value
+            if name == "svg" and tag[4].endswith("/") and not UNQUOTED_END.search(tag[4][-200:]):  # in <svg class=a/> the slash belongs to the value
                 ends[tag.end()] = tag.end()
             else:
                 opened[name].append(tag.end())
@@ -61,26 +121,38 @@ def closed_elements(html: str) -> dict[int, int]:
     return ends
 
 
-def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
-    """(path, text) of each block with text, in page order; character
-    references decoded, white space inside a block made one space."""
-    found, parts, stack = [], [], []  # stack: (tag, tokens)
-    at = 0
+def blocks(html: str) -> list[Block]:
+    """Each block with text, in page order; character references decoded, white
+    space inside a block made one space. A tag that the page's end cuts off is left out."""
+    found: list[Block] = []
+    parts: list[str] = []
+    around = OpenElements()
+    at = linked = 0
+    pattern = TAG
     ends: dict[int, int] | None = None
 
     def close() -> None:
+        nonlocal linked
         text = " ".join("".join(parts).split())
         parts.clear()
         if text:
-            found.append((tuple(t for _, tokens in stack for t in tokens), text))
+            found.append(Block(around.path, min(linked / len(text), 1.0), text))
+        linked = 0
 
     while at < len(html):
-        tag = TAG.search(html, at)
+        tag = pattern.search(html, at)
         text = html[at : tag.start() if tag else len(html)]
         if text:
             parts.append(unescape(text) if "&" in text else text)
+            if around.levels.get("a"):
+                linked += len(parts[-1])
         if not tag:
             break
+        if tag[2] and not tag[4]:  # no end: a quote may have hidden it, so from here on quotes don't count
+            if pattern is PLAIN_TAG:
+                break
+            at, pattern = tag.start(), PLAIN_TAG
+            continue
         at = tag.end()
         if not tag[2]:
             continue
@@ -90,9 +162,7 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
         elif tag[1]:
             if name not in INLINE:
                 close()
-            level = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-            if level is not None:
-                del stack[level:]
+            around.close(name)
         elif name in NO_TEXT:
             if name not in INLINE:
                 close()
@@ -100,33 +170,36 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
                 ends = closed_elements(html) if ends is None else ends
                 at = ends.get(at, at)
             else:
-                end = re.compile(rf"</{name}\b[^>]*>", re.IGNORECASE).search(html, at)
+                end = re.compile(rf"</{name}\b[^>]*+(?:>|\Z)", re.IGNORECASE).search(html, at)
                 at = end.end() if end else len(html)
         elif name not in VOID:
             if name not in INLINE:
                 close()
-                while stack and (stack[-1][0] in ENDS.get(name, ()) or stack[-1][0] == "p" or stack[-1][0] in INLINE):
-                    stack.pop()
+                while around.last() in INLINE or around.last() == "p" or around.last() in ENDS.get(name, ()):
+                    around.close_last()
             words = {w for m in NAMES.finditer(tag[3]) for w in re.findall(r"[a-z]+", "".join(filter(None, m.groups())).lower())} if tag[3] else ()
-            stack.append((name, (name, *sorted("." + w for w in words))))
+            around.open(name, (name, *("." + w for w in words)))
         elif name not in INLINE:
             close()
     close()
     return found
 
 
-@lru_cache(1 << 16)
-def _path_row(path: tuple[str, ...]) -> np.ndarray:
-    row = np.zeros(PATH_SIZE, np.float32)
-    row[[crc32(t.encode()) % PATH_SIZE for t in path]] = 1
-    return row
+@lru_cache(1 << 14)
+def _path_row(path: int) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(path.to_bytes(PATH_SIZE // 8, "little"), np.uint8), bitorder="little").astype(np.float32)
 
 
-def _word_row(text: str) -> np.ndarray:
-    words = text.encode().split()
-    row = np.bincount([crc32(w) % (WORD_SIZE - 1) for w in words], minlength=WORD_SIZE).astype(np.float32)
-    row /= np.sqrt((row * row).sum() + 1e-9)
-    row[-1] = min(np.log1p(len(words)) / 4, 2)
+def _word_row(block: Block) -> np.ndarray:
+    """Shares of hashed words, whatever their case and marks, then how the text looks."""
+    text, row = block.text, np.zeros(WORD_SIZE + LOOKS, np.float32)
+    data = text.lower().encode()
+    words = data.translate(None, b".,;:!?\"'()").split()
+    n = max(len(words), 1)
+    row[:WORD_SIZE] = np.bincount([crc32(w) % WORD_SIZE for w in words], minlength=WORD_SIZE)
+    row[:WORD_SIZE] /= np.sqrt((row * row).sum() + 1e-9)
+    commas, stops = text.count(","), text.count(". ")
+    row[WORD_SIZE:] = min(np.log1p(n) / 4, 2), block.linked, text[-1] in ".!?:;…\"”»", min(8 * (commas + stops) / n, 2), n < 4, "©" in text, 1 - len(data.translate(None, b"0123456789")) / len(data)
     return row
 
 
@@ -135,10 +208,9 @@ class Labeller:
 
     def __init__(self, seed: int = 1):
         r = np.random.default_rng(seed)
-        size = PATH_SIZE + WORD_SIZE
         self.w = {}
         for d in "fb":
-            self.w |= {f"x{d}": r.normal(0, 0.1, (size, 4 * HIDDEN)), f"h{d}": r.normal(0, 0.2, (HIDDEN, 4 * HIDDEN)), f"g{d}": np.zeros(4 * HIDDEN)}
+            self.w |= {f"x{d}": r.normal(0, 0.1, (BLOCK_SIZE, 4 * HIDDEN)), f"h{d}": r.normal(0, 0.2, (HIDDEN, 4 * HIDDEN)), f"g{d}": np.zeros(4 * HIDDEN)}
         self.w |= {"o": r.normal(0, 0.2, 2 * HIDDEN), "p": np.zeros(1)}
         self.w = {k: v.astype(np.float32) for k, v in self.w.items()}
 
@@ -148,8 +220,12 @@ class Labeller:
         t = np.arange(steps)[None]
         return np.where(t < lengths[:, None], lengths[:, None] - 1 - t, t)
 
-    def _run(self, x: np.ndarray, d: str) -> tuple[np.ndarray, list]:
-        """Hidden states over (page, block, gate input), and what the backward pass needs."""
+    def gates(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What the blocks put into the gates of both directions."""
+        return x @ self.w["xf"] + self.w["gf"], x @ self.w["xb"] + self.w["gb"]
+
+    def _run(self, x: np.ndarray, d: str, learning: bool) -> tuple[np.ndarray, list]:
+        """Hidden states over (page, block, gate input), and what learning needs from each step."""
         h = c = np.zeros((len(x), HIDDEN), np.float32)
         states, kept = np.empty((*x.shape[:2], HIDDEN), np.float32), []
         for t in range(x.shape[1]):
@@ -158,22 +234,24 @@ class Labeller:
             i, f, o = gates[:, :HIDDEN], gates[:, HIDDEN : 2 * HIDDEN], gates[:, 2 * HIDDEN :]
             g = np.tanh(z[:, 3 * HIDDEN :])
             before, c = c, f * c + i * g
-            kept.append((h, before, i, f, o, g, np.tanh(c)))
-            states[:, t] = h = o * kept[-1][-1]
+            out = np.tanh(c)
+            if learning:
+                kept.append((h, before, i, f, o, g, out))
+            states[:, t] = h = o * out
         return states, kept
 
-    def forward(self, x: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, tuple]:
+    def forward(self, gates: tuple[np.ndarray, np.ndarray], lengths: np.ndarray, learning: bool = False) -> tuple[np.ndarray, tuple]:
         """Probability that each block is main text."""
-        back = self._reversed(lengths, x.shape[1])
-        rows = np.arange(len(x))[:, None]
-        forward, a = self._run(x @ self.w["xf"] + self.w["gf"], "f")
-        backward, b = self._run(x[rows, back] @ self.w["xb"] + self.w["gb"], "b")
+        back = self._reversed(lengths, gates[0].shape[1])
+        rows = np.arange(len(lengths))[:, None]
+        forward, a = self._run(gates[0], "f", learning)
+        backward, b = self._run(gates[1][rows, back], "b", learning)
         states = np.concatenate([forward, backward[rows, back]], axis=2)
         return 1 / (1 + np.exp(-np.clip(states @ self.w["o"] + self.w["p"], -30, 30))), (states, a, b, back, rows)
 
     def gradients(self, x: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Of the mean log loss over all blocks."""
-        p, (states, a, b, back, rows) = self.forward(x, lengths)
+        p, (states, a, b, back, rows) = self.forward(self.gates(x), lengths, learning=True)
         inside = np.arange(x.shape[1])[None] < lengths[:, None]
         error = np.where(inside, p - labels, 0).astype(np.float32) / inside.sum()
         out = {"o": np.einsum("btk,bt->k", states, error), "p": error.sum(keepdims=True)[0]}
@@ -191,27 +269,29 @@ class Labeller:
             out |= {"h" + d: dw, "g" + d: dz.sum(axis=(0, 1)), "x" + d: np.tensordot(inputs, dz, ([0, 1], [0, 1]))}
         return out
 
-    def label(self, pages: list[list[tuple[tuple[str, ...], str]]]) -> list[np.ndarray]:
-        """For each page, whether each of its blocks is main text. Pages of like length run together."""
+    def label(self, pages: list[list[Block]]) -> list[np.ndarray]:
+        """For each page, whether each of its blocks is main text. Pages of like
+        length run together; a long page's blocks are encoded a part at a time."""
         result: list[np.ndarray] = [np.zeros(0, bool)] * len(pages)
         order = sorted((i for i in range(len(pages)) if pages[i]), key=lambda i: len(pages[i]))
         while order:
             steps = len(pages[order[-1]])
-            group = order[-max(1, 20_000 // steps) :]
+            group = order[-max(1, BLOCKS_AT_ONCE // steps) :]
             del order[-len(group) :]
-            x, lengths = encoded([pages[i] for i in group])
-            for i, row in zip(group, self.forward(x, lengths)[0]):
+            parts = [self.gates(encoded([pages[i][at : at + BLOCKS_AT_ONCE] for i in group])) for at in range(0, steps, BLOCKS_AT_ONCE)]
+            gates = tuple(np.concatenate(direction, axis=1) for direction in zip(*parts))
+            for i, row in zip(group, self.forward(gates, np.array([len(pages[i]) for i in group]))[0]):
                 result[i] = row[: len(pages[i])] >= 0.5
         return result
 
 
-def encoded(pages: list[list[tuple[tuple[str, ...], str]]]) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.array([len(p) for p in pages])
-    x = np.zeros((len(pages), lengths.max(), PATH_SIZE + WORD_SIZE), np.float32)
+def encoded(pages: list[list[Block]]) -> np.ndarray:
+    """The network's input, shorter pages padded with zeros."""
+    x = np.zeros((len(pages), max(map(len, pages)), BLOCK_SIZE), np.float32)
     for row, page in zip(x, pages):
-        for t, (path, text) in enumerate(page):
-            row[t, :PATH_SIZE], row[t, PATH_SIZE:] = _path_row(path), _word_row(text)
-    return x, lengths
+        for t, block in enumerate(page):
+            row[t, :PATH_SIZE], row[t, PATH_SIZE:] = _path_row(block.path), _word_row(block)
+    return x
 
 
 #: Containers by the common names of their tags, classes and ids.
@@ -221,25 +301,71 @@ OTHERS = ["nav ul li a", "nav", "nav div a", "header", "header div", "footer", "
 TEXTS = ["h1", "h2", "h3", "p", "p", "p", "p", "p", "p b", "p b", "ul li", "ol li", "blockquote", "blockquote p", "pre", "table tr td", "div p", "figure figcaption", "", "b p"]
 
 
-def outline(r: np.random.Generator) -> tuple[list[tuple[tuple[str, ...], str]], list[int]]:
+#: Words of menus, footers and notices, and common words of running text, in some languages.
+SIGNS = "home about contact us privacy policy terms login sign in up register search menu next previous more read share tweet print rss help faq jobs careers imprint sitemap subscribe newsletter cookies accept all rights reserved copyright advertisement sponsored related popular latest news archive categories tags back top follow startseite kontakt impressum datenschutz anmelden suche accueil mentions légales connexion recherche inicio contacto aviso legal buscar".split()
+COMMON = "the of and to in a is that for it was on with as be at by this had not are but from or have an they which one were der die und das ist nicht von mit ein eine zu den auf le la les des et est une dans que pour qui el los las en un por con del se no es".split()
+
+
+def outline(r: np.random.Generator) -> tuple[list[Block], list[int]]:
     """One made-up page for training: its blocks and their labels."""
     pick = lambda names: names[r.integers(len(names))]
-    words = lambda most: " ".join([f"{n:x}" for n in r.integers(0, 1 << 24, r.integers(1, most)).tolist()])
-    top = f"html body {pick(WRAPPERS)}"
-    page, labels = [(("html", "head", "title"), words(12))], [0]
+    named = r.random() < 0.65
+    own_names: dict[str, str] = {}  # of a page whose containers have no telling names
+    page, labels = [], []
+
+    def prose(most: int) -> str:
+        n = int(r.integers(1, most))
+        words = [pick(COMMON) if common else f"{n:x}" for common, n in zip(r.random(n) < 0.4, r.integers(0, 1 << 24, n).tolist())]
+        text = " ".join(w + ("," if c < 0.07 else ". " + pick(COMMON).capitalize() if c > 0.93 else "") for w, c in zip(words, r.random(n)))
+        return text[0].upper() + text[1:] + ("." if r.random() < 0.9 else "")
+
+    def sign() -> str:
+        words = [pick(SIGNS) if known else f"{n:x}" for known, n in zip(r.random(4) < 0.6, r.integers(0, 1 << 24, r.integers(1, 5)).tolist())]
+        return " ".join(words).capitalize() if r.random() < 0.5 else " ".join(words).title()
+
+    def footer() -> str:
+        return f"{pick(['©', '© 2020', 'Copyright ©', 'Copyright 2019'])} {sign()} {pick(['', 'All rights reserved.', 'Privacy policy Terms'])}".strip()
+
+    def junk() -> str:
+        """Lists, one word over and over, or text among marks."""
+        words = [f"{n:x}" for n in r.integers(0, 1 << 24, r.integers(2, 60)).tolist()]
+        return pick([" | ".join(words), " ".join(words[:1] * len(words)), " ".join([pick(COMMON)] * len(words)), " ".join(w + pick(["", " #", " $$", " 12", ","]) for w in words), sign()])
+
+    def unnamed(container: str) -> str:
+        if container not in own_names:
+            own_names[container] = pick(["div", "div", "section", "table tr td", f"div .{''.join(map(chr, r.integers(97, 123, 4)))}"])
+        return own_names[container]
+
+    def add(path: str, text: str, linked: float, label: int) -> None:
+        bits = {path_bit(t) for t in path.split()}
+        page.append(Block(sum(1 << b for b in bits), linked, text))
+        labels.append(label)
+
+    def others(above: str, most: int) -> None:
+        for _ in range(r.integers(0, most)):
+            container = pick(OTHERS)
+            look = r.random()
+            path = f"{above} {container if named else unnamed(container) + pick(['', ' ul li', ' p', ' div'])}"
+            for _ in range(r.integers(1, 9)):
+                if look < 0.5:
+                    add(path.removesuffix(" a"), sign(), float(r.random() < 0.95), 0)
+                elif look < 0.65 or not named:  # without a name, other running text can't be told from the article's
+                    add(path, footer() if r.random() < 0.6 else f"{sign()} | {sign()} | {sign()}", r.random(), 0)
+                else:
+                    add(path, prose(pick([6, 30])), float(r.random() < 0.1), 0)
 
-    def add(path: str, most: int, label: int, times: int) -> None:
-        for _ in range(times):
-            page.append((tuple(path.split()), words(most)))
-            labels.append(label)
-
-    others = lambda above, most: [add(f"{above} {pick(OTHERS)}", pick([6, 30]), 0, r.integers(1, 7)) for _ in range(r.integers(0, most))]
+    top = f"html body {pick(WRAPPERS)}"
+    add("html head title", prose(12), 0, 0)
     others(top, 5)
-    article = f"{top} {pick(ARTICLES)}"
+    article = f"{top} {pick(ARTICLES) if named else unnamed('article')}"
     for _ in range(r.integers(1, 4)):
-        add(article + " h1", 12, 1, r.integers(0, 2))
+        if r.random() < 0.5:
+            add(article + " h1", prose(12).rstrip("."), 0, 1)
         for _ in range(r.integers(1, 8)):
-            add(f"{article} {pick(TEXTS)}", pick([4, 40, 120]), 1, r.integers(1, 4))
+            path = f"{article} {pick(TEXTS)}"
+            for _ in range(r.integers(1, 4)):
+                odd = named and r.random() < 0.35  # a telling name outweighs how the text looks
+                add(path, junk() if odd else prose(pick([4, 40, 120] if named else [12, 40, 120])), r.random() ** 6, 1)
         if r.random() < 0.4:
             others(article, 3)
     others(top, 5)
@@ -247,15 +373,15 @@ def outline(r: np.random.Generator) -> tuple[list[tuple[tuple[str, ...], str]],
 
 
 @lru_cache(1)
-def trained_labeller(steps: int = 400, pages: int = 600, batch: int = 24, seed: int = 3) -> Labeller:
+def trained_labeller(steps: int = 500, pages: int = 900, batch: int = 24, seed: int = 3) -> Labeller:
     """A labeller trained on ``pages`` outlines; the same for the same arguments."""
     r, net = np.random.default_rng(seed), Labeller(seed)
     drawn = sorted((outline(r) for _ in range(pages)), key=lambda page: len(page[0]))
     batches = []
     for at in range(0, pages, batch):  # pages of like length go together
+        x = encoded([page for page, _ in drawn[at : at + batch]])
         known = [labels for _, labels in drawn[at : at + batch]]
-        x, lengths = encoded([page for page, _ in drawn[at : at + batch]])
-        batches.append((x, lengths, np.array([labels + [0] * (x.shape[1] - len(labels)) for labels in known], np.float32)))
+        batches.append((x, np.array([len(labels) for labels in known]), np.array([labels + [0] * (x.shape[1] - len(labels)) for labels in known], np.float32)))
     m, v = ({k: np.zeros_like(w) for k, w in net.w.items()} for _ in range(2))
     for step in range(1, steps + 1):
         x, lengths, labels = batches[r.integers(len(batches))]
@@ -275,7 +401,7 @@ def extract_text(pages: DataFrame, labeller: Labeller, id_col: str = "page_id")
             for at in range(0, whole.num_rows, 200):
                 batch = whole.slice(at, 200)
                 found = [blocks(h.as_py() or "") for h in batch.column("html")]
-                texts = [" ".join(text for (_, text), main in zip(page, kept) if main) for page, kept in zip(found, sent.value.label(found))]
+                texts = [" ".join(block.text for block, main in zip(page, kept) if main) for page, kept in zip(found, sent.value.label(found))]
                 yield pa.RecordBatch.from_arrays([batch.column("id").cast(pa.int64()), batch.column("url"), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())], [id_col, "url", "text", "n_chars"])
 
     return pages.select(F.col(id_col).alias("id"), "url", "html").mapInArrow(run, f"{id_col} long, url string, text string, n_chars long")

@@ -122,7 +122,64 @@ def test_elements_without_an_end_tag_leave_the_rest_of_the_page(tag):
     later = f"<{name}><b>no</b><{name}></{name}>no</{name}>" if name in ("svg", "object") else f"<{name}>no</{name}>"
     for rest in ("", later, f"<script>'</{name}>'</script><!-- </{name}> -->"):
         found = html_text.blocks(f"<body>{tag}<article><p>One<p>Two</article>{rest}<p>Three</body>")
-        assert [text for _, text in found] == ["One", "Two", "Three"], rest
+        assert [block.text for block in found] == ["One", "Two", "Three"], rest
+
+
+# A made-up article and the menus around it.
+STORY = [
+    "River floods village",
+    "The river rose for three days before anyone in the village noticed it, and by then the lower road was gone.",
+    "Nobody was hurt. The mayor asked people to stay at home, but most of them came to look at the water.",
+    "By Friday the level had fallen by a metre, and the first shops near the bridge could open again.",
+]
+
+
+def linked(names, tag):
+    return "".join(f"<{tag}><a href='/x'>{name}</a></{tag}>" for name in names.split())
+
+
+@pytest.mark.parametrize(
+    "before, after",
+    [
+        (f"<div><div>{linked('Home World Sport Contact', 'div')}</div></div><div><div>", f"</div></div><div>{linked('Privacy Terms Jobs', 'p')}<p>© 2021 Valley News</p></div>"),
+        (f"<div class=xq><ul>{linked('Home World Sport Contact', 'li')}</ul></div><div class=zkw>", f"</div><div class=bbt><ul>{linked('Privacy Terms Jobs', 'li')}</ul><div>© Valley News. All rights reserved.</div></div>"),
+        (f"<section id=one>{linked('Home World Sport Contact', 'p')}</section><section id=two>", f"</section><section id=three>{linked('Privacy Terms Jobs', 'p')}</section>"),
+        ("<center><a href=/>Home</a> | <a href=/w>World</a></center>", "<hr><center><a href=/p>Privacy</a> | <a href=/t>Terms</a> | © 2003 Valley News</center>"),
+    ],
+)
+def test_menus_and_footers_without_telling_names(before, after):
+    page = html_text.blocks(f"<body>{before}<h1>{STORY[0]}</h1>{''.join(f'<p>{p}</p>' for p in STORY[1:])}{after}")
+    kept = html_text.trained_labeller().label([page])[0]
+    assert [block.text for block, main in zip(page, kept) if main] == STORY
+
+
+@pytest.mark.parametrize(
+    "page, found",
+    [("<a " * 500_000, 0), ("<svg " * 300_000, 0), ("<script>" + "</script " * 300_000, 0), ("<!" * 500_000, 0), ("<svg>" * 300_000, 0), ("<div>x" * 100_000, 100_000), ("".join(f"<b id={i}>" for i in range(100_000)) + "</i>" * 100_000 + "x", 1)],
+)
+def test_pages_of_unclosed_tags_take_time_by_their_length(page, found):
+    """Reading that grows with the square of the length would take hours here."""
+    assert len(html_text.blocks(page)) == found
+
+
+@pytest.mark.parametrize(
+    "page, texts",
+    [
+        ("""<p title="a > b">One<p title=it's>Two<p class='x>y'>Three<a href=cut""", ["One", "Two", "Three"]),
+        ("""<p title="open>One<p>Two""", ["One", "Two"]),  # no later quote
+        ("""<p title="open>One<p>Two<a href="cut off""", ["One", "Two"]),  # the later quote leaves the tag without an end
+    ],
+)
+def test_quotes_in_tags(page, texts):
+    assert [block.text for block in html_text.blocks(page)] == texts
+
+
+def test_a_long_page_is_labelled_like_a_short_one(monkeypatch):
+    page = html_text.blocks(f"<nav><p>Home</nav><article>{'<p>Some text, and more of it.' * 50}</article><footer>© me</footer>")
+    whole = html_text.trained_labeller().label([page, page[:7]])
+    monkeypatch.setattr(html_text, "BLOCKS_AT_ONCE", 9)
+    parts = html_text.trained_labeller().label([page, page[:7]])
+    assert [list(x) for x in whole] == [list(x) for x in parts] == [[False] + [True] * 50 + [False], [False] + [True] * 6]
 
 
 def test_trees_see_the_true_share_of_bad_urls(spark):

@@ -13,6 +13,8 @@ lengths, repetition, and hashed word endings and marks.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,18 @@ MAX_ROWS = 10_000
 SHAPES = 256
 THRESHOLD = 0.7
 
+
+class Settings(NamedTuple):
+    """``decay`` of the weights, ``contrast_decay`` of those that estimate the
+    prior, and ``discount``, by which bad text raises that estimate.
+    The defaults are the best that ``cross_validated`` found among eleven
+    choices, on labelled documents outside the held-out quarter."""
+
+    decay: float = 0.003
+    contrast_decay: float = 0.03
+    discount: float = 0.95
+
+
 _CLASSES = np.full(256, 7)
 for _kind, _bytes in enumerate((b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t\r\v\f", b"\n", b".,;:'\"-()?!", b"#*$%&|<>@=+_/\\{}[]~^`")):
     _CLASSES[list(_bytes)] = _kind
@@ -62,7 +76,7 @@ def _probability(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x @ weights[:-1].astype(x.dtype) + weights[-1], -30, 30)))
 
 
-def _fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None, steps: int = 300, rate: float = 0.05, decay: float = 0.01) -> np.ndarray:
+def _fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None, decay: float, steps: int = 300, rate: float = 0.05) -> np.ndarray:
     """Logistic weights by Adam. prior None: plain positive against unlabelled."""
     weights = np.zeros(positive.shape[1] + 1)
     m, v = weights.copy(), weights.copy()
@@ -82,18 +96,18 @@ def _fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None, step
     return weights
 
 
-def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, discount: float) -> float:
     """Share of positives among the unlabelled, from scores that tell the two
     sets apart: where only positives score, the ratio of the sets' shares is that
-    of positives. Bad text among them raises it, so it is taken 5 % lower."""
+    of positives. Bad text among them raises it, which ``discount`` takes back."""
     cuts = np.quantile(positive, np.linspace(0.05, 0.5, 19))
-    return float(np.clip(0.95 * np.median([(unlabelled >= c).mean() / (positive >= c).mean() for c in cuts]), 0.05, 0.98))
+    return float(np.clip(discount * np.median([(unlabelled >= c).mean() / (positive >= c).mean() for c in cuts]), 0.05, 0.98))
 
 
 class QualityModel:
     """Weights and scaling; ``prior`` is the estimated share of positives."""
 
-    def __init__(self, positive: np.ndarray, unlabelled: np.ndarray):
+    def __init__(self, positive: np.ndarray, unlabelled: np.ndarray, settings: Settings = Settings()):
         """Rows of ``features``. With fewer than two of either every text scores one half."""
         self.weights, self.prior = None, 0.5
         if len(positive) < 2 or len(unlabelled) < 2:
@@ -103,10 +117,10 @@ class QualityModel:
         p, u = self._scaled(positive), self._scaled(unlabelled)
         halves = []
         for h in (0, 1):  # scores of rows that the contrast has not seen
-            contrast = _fit(p[h::2], u[h::2], None, decay=0.03)
-            halves.append(estimate_prior(_probability(p[1 - h :: 2], contrast), _probability(u[1 - h :: 2], contrast)))
+            contrast = _fit(p[h::2], u[h::2], None, settings.contrast_decay)
+            halves.append(estimate_prior(_probability(p[1 - h :: 2], contrast), _probability(u[1 - h :: 2], contrast), settings.discount))
         self.prior = float(np.mean(halves))
-        self.weights = _fit(p, u, self.prior)
+        self.weights = _fit(p, u, self.prior, settings.decay)
 
     def _scaled(self, x: np.ndarray) -> np.ndarray:
         return np.clip((x - self.mean) / self.scale, -5, 5).astype(np.float32)
@@ -115,23 +129,47 @@ class QualityModel:
         return np.full(len(x), 0.5) if self.weights is None else _probability(self._scaled(x), self.weights)
 
 
-def train(docs: DataFrame, trusted: DataFrame, max_rows: int = MAX_ROWS) -> QualityModel:
-    """docs: doc_id, text, the unlabelled web text; trusted: doc_id of
-    positives. Of each at most ``max_rows`` documents are used, those with the lowest hash of their id."""
-    lowest = lambda ids: ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    chosen = lowest(trusted.select("doc_id").distinct()).withColumn("trusted", F.lit(True)).unionAll(lowest(docs.select("doc_id")).withColumn("trusted", F.lit(False)))
+def _sample(docs: DataFrame, groups: list[DataFrame], max_rows: int) -> list[np.ndarray]:
+    """``features`` of at most ``max_rows`` documents of each group of doc_ids: those with the lowest hash of their id."""
+    chosen = [ids.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows).withColumn("part", F.lit(k)) for k, ids in enumerate(groups)]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in pieces(batch, "text"):
-                yield pa.RecordBatch.from_arrays([batch.column("trusted")[first:end], pa.array([row.tobytes() for row in features(data, offsets)], pa.binary())], ["trusted", "x"])
+                columns = [batch.column("part")[first:end], batch.column("doc_id")[first:end].cast(pa.int64()), pa.array([row.tobytes() for row in features(data, offsets)], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["part", "doc_id", "x"])
 
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("trusted", "text").mapInArrow(run, "trusted boolean, x binary").toArrow()
+    rows = docs.select("doc_id", "text").join(F.broadcast(reduce(DataFrame.unionAll, chosen)), "doc_id").select("part", "doc_id", "text").mapInArrow(run, "part int, doc_id long, x binary").toArrow()
     if not len(rows):
-        return QualityModel(np.zeros((0, 1)), np.zeros((0, 1)))
+        return [np.zeros((0, 1), np.float32)] * len(groups)
     x = np.frombuffer(b"".join(rows.column("x").to_pylist()), np.float32).reshape(len(rows), -1)
-    trusted_rows = rows.column("trusted").to_numpy()
-    return QualityModel(x[trusted_rows.astype(bool)], x[~trusted_rows.astype(bool)])
+    part = rows.column("part").to_numpy()
+    order = np.lexsort((rows.column("doc_id").fill_null(-1).to_numpy(), part))  # the same whatever task ends first
+    return [x[order[part[order] == k]] for k in range(len(groups))]
+
+
+def train(docs: DataFrame, trusted: DataFrame, max_rows: int = MAX_ROWS, settings: Settings = Settings()) -> QualityModel:
+    """docs: doc_id, text, the unlabelled web text; trusted: doc_id of
+    positives. Of each at most ``max_rows`` documents are used."""
+    return QualityModel(*_sample(docs, [trusted.select("doc_id").distinct(), docs], max_rows), settings)
+
+
+def cross_validated(docs: DataFrame, labels: DataFrame, choices: list[Settings], folds: int = 4, max_rows: int = MAX_ROWS) -> list[tuple[float, Settings]]:
+    """(accuracy, settings), best first. labels: doc_id, quality, of documents that may be learnt from.
+
+    Each fold's labelled documents are judged at THRESHOLD by a model whose
+    positives are those of the other folds. Labels of bad documents serve only to judge."""
+    known = labels.dropDuplicates(["doc_id"])
+    good, bad, web = _sample(docs, [known.where("quality = 1"), known.where("quality = 0"), docs], max_rows)
+    results = []
+    for settings in choices:
+        right = 0
+        for fold in range(folds):
+            inside = np.arange(len(good)) % folds == fold
+            model = QualityModel(good[~inside], web, settings)
+            right += (model.score(good[inside]) >= THRESHOLD).sum() + (model.score(bad[fold::folds]) < THRESHOLD).sum()
+        results.append((float(right / max(len(good) + len(bad), 1)), settings))
+    return sorted(results, key=lambda result: -result[0])
 
 
 def score_documents(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:

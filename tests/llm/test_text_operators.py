@@ -125,6 +125,15 @@ def test_elements_without_an_end_tag_leave_the_rest_of_the_page(tag):
         assert [block.text for block in found] == ["One", "Two", "Three"], rest
 
 
+def test_settings_are_compared_without_held_out_labels(spark):
+    """Made-up texts: prose is good, rows of signs are bad. Labels of others are not read."""
+    r = random.Random(5)
+    rows = [(i, prose(r, ENGLISH, 40) if i % 4 else " ".join(r.choice("#$%&|<>") * r.randrange(1, 4) for _ in range(40)), int(i % 4 > 0)) for i in range(1600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    best, other = quality_classifier.cross_validated(docs, docs.where("doc_id < 1200"), [quality_classifier.Settings(discount=0.3), quality_classifier.Settings()])
+    assert best[0] > 0.95 and best[0] >= other[0] and best[1] == quality_classifier.Settings()
+
+
 # A made-up article and the menus around it.
 STORY = [
     "River floods village",

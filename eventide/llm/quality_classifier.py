@@ -38,7 +38,7 @@ class Settings(NamedTuple):
 
     decay: float = 0.003
     contrast_decay: float = 0.03
-    discount: float = 0.95
+    discount: float = 1.0
 
 
 _CLASSES = np.full(256, 7)
@@ -136,15 +136,15 @@ def _sample(docs: DataFrame, groups: list[DataFrame], max_rows: int) -> list[np.
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in pieces(batch, "text"):
-                columns = [batch.column("part")[first:end], batch.column("doc_id")[first:end].cast(pa.int64()), pa.array([row.tobytes() for row in features(data, offsets)], pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["part", "doc_id", "x"])
+                columns = [batch.column("part")[first:end], batch.column("place")[first:end], pa.array([row.tobytes() for row in features(data, offsets)], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["part", "place", "x"])
 
-    rows = docs.select("doc_id", "text").join(F.broadcast(reduce(DataFrame.unionAll, chosen)), "doc_id").select("part", "doc_id", "text").mapInArrow(run, "part int, doc_id long, x binary").toArrow()
+    rows = docs.select("doc_id", "text").join(F.broadcast(reduce(DataFrame.unionAll, chosen)), "doc_id").select("part", F.xxhash64("doc_id").alias("place"), "text").mapInArrow(run, "part int, place long, x binary").toArrow()
     if not len(rows):
         return [np.zeros((0, 1), np.float32)] * len(groups)
     x = np.frombuffer(b"".join(rows.column("x").to_pylist()), np.float32).reshape(len(rows), -1)
     part = rows.column("part").to_numpy()
-    order = np.lexsort((rows.column("doc_id").fill_null(-1).to_numpy(), part))  # the same whatever task ends first
+    order = np.lexsort((rows.column("place").to_numpy(), part))  # the same whatever task ends first, and free of patterns in the ids
     return [x[order[part[order] == k]] for k in range(len(groups))]
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventide.plans.curation import CurationResult, curate
 from eventide.plans.landed_arrays import field_types
 from eventide.schema import ENVELOPE
-from eventide.sources.json_arrays import array_elements, classify_files
+from eventide.sources.json_arrays import array_elements, arrays_of_lines, classify_files
 from eventide.sources.json_lines import classify_lines, parsed_objects, quarantined, valid_events
 
 
@@ -41,6 +41,13 @@ def line_numbers(lines: DataFrame, marked: DataFrame) -> DataFrame:
     return marked.join(parts.select("file_name", "split", "first", before.alias("before")), ["file_name", "split"]).withColumn("position", F.col("before") + F.col("row") - F.col("first") + 1)
 
 
+def array_events(spark: SparkSession, folder: str) -> DataFrame:
+    """file_name and the valid events of every whole '.json' file, for folders
+    with arrays too large for one task: a file over many lines is read by as many tasks as it has splits."""
+    arrays = arrays_of_lines(read_texts(spark, folder, ".json", whole=False))
+    return valid_events(classify_lines(array_elements(arrays, ["file_name"])), ["file_name"])
+
+
 def curate_folder(spark: SparkSession, folder: str, output: str, quarantine: str) -> FolderCuration:
     """Curate every '.json' file (one JSON array) and '.jsonl' file (one JSON
     object a line) of ``folder`` together into the table at ``output``.

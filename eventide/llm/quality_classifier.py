@@ -33,12 +33,12 @@ THRESHOLD = 0.7
 class Settings(NamedTuple):
     """``decay`` of the weights, ``contrast_decay`` of those that estimate the
     prior, and ``discount``, by which bad text raises that estimate.
-    The defaults are the best that ``cross_validated`` found among eleven
-    choices, on labelled documents outside the held-out quarter."""
+    The defaults are the best that ``cross_validated`` found with its own
+    ``max_rows``, on labelled documents outside the held-out quarter."""
 
     decay: float = 0.003
     contrast_decay: float = 0.03
-    discount: float = 1.0
+    discount: float = 0.95
 
 
 _CLASSES = np.full(256, 7)

@@ -7,8 +7,9 @@ which events were redelivered, and which arrived after a newer version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.functions.event_time import event_time, timestamp_problem
 from eventide.functions.keys import domain_from_type, entity_key
@@ -52,19 +53,39 @@ def approx_keys_per_domain(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     return df.groupBy("domain").agg(F.approx_count_distinct(pair, rsd).alias("approx_keys"))
 
 
+def _fingerprint(df: DataFrame, columns: list[str]) -> Column:
+    """128 bits that stand for the values of ``columns``, fields of structs included."""
+    fields = [f"{f.name}.{g}" for f in df.schema if f.name in columns and isinstance(f.dataType, T.StructType) for g in f.dataType.names]
+    # hashing passes over nulls, so where they are counts as a value
+    nulls = F.concat_ws("", *[F.col(c).isNull().cast("int") for c in [*columns, *fields]])
+    return F.struct(F.xxhash64(F.lit(1), *columns, nulls).alias("a"), F.xxhash64(F.lit(2), *columns, nulls).alias("b"))
+
+
 def reused_event_ids(df: DataFrame) -> DataFrame:
-    """Event ids carried by at least two different event contents."""
-    content = F.struct("timestamp", "domain", "event_type", "data")
-    entity = F.struct("domain", "event_type", F.col("data.id"))
+    """Event ids carried by at least two different event contents.
+
+    Contents are compared by 128-bit fingerprints. Most ids have one content, so
+    the ids whose least and greatest fingerprint differ are found first, and
+    distinct values are counted for the rows of these only.
+    """
+    rows = df.select(
+        "event_id",
+        _fingerprint(df, ["timestamp", "domain", "event_type", "data"]).alias("_content"),
+        _fingerprint(df, ["domain", "event_type", "data.id"]).alias("_entity"),
+        F.when(F.col("source_file").isNotNull(), _fingerprint(df, ["source_file"])).alias("_file"),
+    )
+    reused = rows.groupBy(F.struct("event_id").alias("_id")).agg((F.min("_content") != F.max("_content")).alias("_reused")).where("_reused").select("_id")
+    # a struct as the key: null ids equal each other
     return (
-        df.groupBy("event_id")
+        rows.withColumn("_id", F.struct("event_id"))
+        .join(reused, "_id", "left_semi")
+        .groupBy("event_id")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(content).alias("contents"),
-            F.count_distinct(entity).alias("entities"),
-            F.count_distinct("source_file").alias("files"),
+            F.count_distinct("_content").alias("contents"),
+            F.count_distinct("_entity").alias("entities"),
+            F.count_distinct("_file").alias("files"),
         )
-        .where(F.col("contents") >= 2)
     )
 
 

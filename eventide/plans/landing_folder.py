@@ -7,11 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.operators.merge import written
 from eventide.plans.curation import CurationResult, curate
 from eventide.plans.landed_arrays import field_types
 from eventide.schema import ENVELOPE
 from eventide.sources.json_arrays import array_elements, arrays_of_lines, classify_files
 from eventide.sources.json_lines import classify_lines, parsed_objects, quarantined, valid_events
+from eventide.sources.parquet_table import refuse_overlap
 
 
 @dataclass
@@ -56,11 +58,16 @@ def curate_folder(spark: SparkSession, folder: str, output: str, quarantine: str
     is written below ``quarantine`` and returned: whole files that are no array
     (position null), and single elements and lines with their place in the file,
     counted from 1. Blank lines are passed over. Fails if no valid event is left.
+
+    Every text is parsed once; what was found is stored for the later steps.
     """
-    files = classify_files(read_texts(spark, folder, ".json", whole=True))
+    texts = read_texts(spark, folder, ".json", whole=True)
     lines = read_texts(spark, folder, ".jsonl", whole=False)
-    elements = classify_lines(array_elements(files, ["file_name"], place="position"))
-    parsed = classify_lines(lines)
+    refuse_overlap(texts.select("body").unionAll(lines.select("body")), output)
+    files = classify_files(texts)
+    found = lambda rows: rows.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body"))).drop("_trimmed")
+    elements = written(found(classify_lines(array_elements(files, ["file_name"], place="position"))), "parsed-elements")
+    parsed = written(found(classify_lines(lines)), "parsed-lines")
     columns = ["file_name", "position", "reason", "field", "body"]
     bad_files = files.where("reason IS NOT NULL").select("file_name", F.lit(None).cast("long").alias("position"), "reason", F.lit(None).cast("string").alias("field"), "body")
     bad_elements = quarantined(elements, ["file_name", "position"]).select(*columns)

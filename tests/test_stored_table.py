@@ -129,6 +129,20 @@ def test_landing_folder_with_broken_files(spark, scratch):
     assert {r.field: r.type for r in done.fields.collect()}["data.id"] == "bigint"
 
 
+def test_a_landing_folder_is_parsed_once(spark, scratch):
+    os.makedirs(f"{scratch}/landing")
+    # made up for the test
+    event = '{"event_id": "e", "timestamp": "2024-01-02T03:04:05", "domain": "d", "event_type": "t", "data": {"id": %d}}'
+    for name, text in {"a.json": f"[{event % 1}]", "b.jsonl": event % 2}.items():
+        with open(f"{scratch}/landing/{name}", "w") as f:
+            f.write(text)
+    done = curate_folder(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/aside")
+    assert done.result.curated_rows == 2 and done.fields.count() == 6
+    assert not any(f"{scratch}/landing" in f for f in done.fields.inputFiles())
+    with pytest.raises(ValueError, match="inside the output"):
+        curate_folder(spark, f"{scratch}/landing", scratch, f"{scratch}/aside-again")
+
+
 def test_curation_fails_if_a_stored_value_differs(spark, scratch, monkeypatch, log):
     from eventide.plans import curation
     from eventide.operators.quality import CheckFailed

@@ -57,3 +57,7 @@ def test_event_time_stays_in_codegen(spark):
     assert "Python" not in plan and "BatchEvalPython" not in plan
     assert df.schema[0].dataType.simpleString() == "timestamp_ntz"
     assert F is not None
+
+
+def test_event_time_matches_the_text_once():
+    assert str(event_time()).count("regexp_extract") == 1

@@ -141,3 +141,9 @@ def test_keep_latest_is_idempotent_and_order_free(spark):
     a = Counter(canon(tuple(r)) for r in once.collect())
     assert a == Counter(canon(tuple(r)) for r in twice.collect())
     assert a == Counter(canon(tuple(r)) for r in other.collect())
+
+
+def test_rows_are_sorted_by_id_before_type_and_domain(spark):
+    plan = keep_latest(edge_events(spark))._jdf.queryExecution().executedPlan().toString()
+    sorts = [line.split("Sort [")[1] for line in plan.splitlines() if "Sort [" in line]
+    assert sorts and all(s.startswith(("_k0", "_groupingexpression")) for s in sorts)
